@@ -57,6 +57,23 @@ def exact_mean(total: Column, count: Column) -> Column:
     return total / count.cast(DecimalType(20, 0))
 
 
+def exact_ratio(num: Column, den: Column) -> Column:
+    """``num / den`` for exact decimal sums, keeping 13 decimals; null when ``den`` is 0.
+
+    Spark sizes a decimal quotient from the operands' declared
+    precision and, past 38 digits, trims the scale down to 6.  Bounding
+    the operands first (|num| < 10^20, |den| < 10^15) keeps the quotient
+    at 13 decimals, enough for prices and for costs derived from them.
+    """
+    n, d = num.cast(DecimalType(30, 10)), den.cast(DecimalType(20, 5))
+    return F.when(d != 0, n / d)
+
+
+def exact_product(a: Column, b: Column) -> Column:
+    """``a × b`` of a five-decimal measure and a 13-decimal ratio, without scale loss."""
+    return a.cast(DecimalType(16, 5)) * b.cast(DecimalType(24, 13))
+
+
 def interval_energy_divisor(interval_minutes: int) -> int:
     """How many intervals make an hour; costs are Σ price × demand / this."""
     if interval_minutes <= 0 or 60 % interval_minutes:

@@ -20,6 +20,7 @@ from spotmarket.functions.numeric import (
     exact_mean,
     exact_median,
     exact_price,
+    exact_ratio,
     per_hour,
     round_half_away,
 )
@@ -164,7 +165,7 @@ def demand_weighted_price(silver: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG)
         "settlement_date",
         per_hour(F.col("d"), cfg.interval_minutes).cast("double").alias("energy_mwh"),
         per_hour(F.col("pd"), cfg.interval_minutes).cast("double").alias("cost_aud"),
-        F.when(F.col("d") != 0, F.col("pd") / F.col("d")).cast("double").alias("weighted_price"),
+        exact_ratio(F.col("pd"), F.col("d")).cast("double").alias("weighted_price"),
         exact_mean(F.col("p"), F.col("intervals")).cast("double").alias("simple_avg_price"),
         "intervals",
     )
@@ -188,7 +189,7 @@ def rolling_week_price(silver: DataFrame, days: int = 7) -> DataFrame:
     return daily.select(
         "region_id",
         "settlement_date",
-        F.when(d7 != 0, pd7 / d7).cast("double").alias("price_7d"),
+        exact_ratio(pd7, d7).cast("double").alias("price_7d"),
         F.sum("n").over(w).cast("long").alias("intervals_7d"),
         F.count(F.lit(1)).over(w).cast("int").alias("days_7d"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotmarket.config import TIME_OF_USE_BANDS
-from spotmarket.functions.numeric import exact_demand, exact_price, round_half_away
+from spotmarket.functions.numeric import exact_demand, exact_price, exact_product, exact_ratio, round_half_away
 from spotmarket.operators.silver import keyed_silver
 
 
@@ -26,7 +26,7 @@ def recent_weighted_prices(silver: DataFrame, as_of: dt.date, days: int = 7) ->
         F.sum(exact_price(F.col("rrp_aud_mwh")) * exact_demand(F.col("total_demand_mw"))).alias("pd"),
         F.sum(exact_demand(F.col("total_demand_mw"))).alias("d"),
     )
-    return sums.select("region_id", "time_of_use_band", F.when(F.col("d") != 0, F.col("pd") / F.col("d")).alias("price"))
+    return sums.select("region_id", "time_of_use_band", exact_ratio(F.col("pd"), F.col("d")).alias("price"))
 
 
 def current_plans(plans: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def procurement_cost(silver: DataFrame, plans: DataFrame, as_of: dt.date, days:
         "time_of_use_band",
         F.col("load").cast("double").alias("load_mwh"),
         round_half_away(F.col("price"), 2).alias("price_aud_mwh"),
-        round_half_away(F.col("load") * F.col("price"), 2).alias("est_cost_aud"),
+        round_half_away(exact_product(F.col("load"), F.col("price")), 2).alias("est_cost_aud"),
     )
 
 
@@ -79,7 +79,7 @@ def portfolio_cost(silver: DataFrame, plans: DataFrame, as_of: dt.date, days: in
         "plan_id",
         "load_mwh",
         round_half_away(F.col("price"), 2).alias("price_aud_mwh"),
-        round_half_away(exact_demand(F.col("load_mwh")) * F.col("price"), 2).alias("est_cost_aud"),
+        round_half_away(exact_product(F.col("load_mwh"), F.col("price")), 2).alias("est_cost_aud"),
     )
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotmarket.operators import analytics, audit, fact, procurement, sequences, silver
+from spotmarket.operators import analytics, approximate, audit, fact, procurement, sequences, silver
 from spotmarket.plans.core import silver_frame
 from spotmarket.sources import tables
 
@@ -159,3 +159,11 @@ def approx_distinct_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_bronze_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audit.feed_bronze_reconciliation(tables.dispatch_feed(spark, folder), _latest(spark, folder))
+
+
+def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_price_quantiles(silver_frame(spark, folder))
+
+
+def approx_spike_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_spike_heavy_hitters(silver_frame(spark, folder))

@@ -113,3 +113,26 @@ def landing_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     daily = fact.daily_cost_fact(silver.to_silver(bronze.read_bronze(spark, f"{root}/bronze")))
     daily.write.mode("overwrite").parquet(f"{root}/fct_energy_cost")
     return spark.read.parquet(f"{root}/fct_energy_cost")
+
+
+def warehouse_publish(
+    spark: SparkSession,
+    bronze_uri: str,
+    url: str,
+    properties: dict[str, str],
+    tables_by_name: dict[str, str],
+) -> DataFrame:
+    """Read all bronze under a prefix, build silver, the mean-interval fact and the dimension, and publish them.
+
+    ``tables_by_name`` maps 'silver', 'fact' and 'dimension' to warehouse table names.
+    """
+    from spotmarket.operators import dimension
+    from spotmarket.sources import warehouse
+
+    silver_df = silver.to_silver(bronze.scan_prefix(spark, bronze_uri))
+    targets = [
+        ("silver", tables_by_name["silver"], silver_df, 1000),
+        ("fact", tables_by_name["fact"], fact.daily_cost_fact_mean_interval(silver_df), 1000),
+        ("dimension", tables_by_name["dimension"], dimension.region_dimension(spark), 100),
+    ]
+    return warehouse.publish(spark, targets, url, properties)

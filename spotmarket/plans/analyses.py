@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotmarket.operators import analytics, approximate, audit, fact, procurement, sequences, silver
+from spotmarket.operators import analytics, approximate, audit, fact, models, procurement, sequences, silver
 from spotmarket.plans.core import silver_frame
+from spotmarket.session import new_work_dir
 from spotmarket.sources import tables
 
 
@@ -167,3 +168,24 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_spike_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.approx_spike_heavy_hitters(silver_frame(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand forecast for the last two days, trained on earlier days; the model is saved."""
+    return models.demand_forecast(_latest(spark, folder), new_work_dir(spark, "demand_model"))
+
+
+def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day price forecast per region with spike probability; the model is saved."""
+    return models.price_forecast(_latest(spark, folder), new_work_dir(spark, "price_model"))
+
+
+def spike_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Spike probability of each interval of the last week, from a model trained on earlier weeks."""
+    scored, _ = models.spike_classifier(_latest(spark, folder), new_work_dir(spark, "spike_model"))
+    return scored
+
+
+def price_regime_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Price regime of every region-day from k-means over 24-hour price profiles."""
+    return models.price_regime_clusters(_latest(spark, folder), new_work_dir(spark, "regime_model"))

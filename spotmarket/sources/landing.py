@@ -78,6 +78,11 @@ def split_lines(attempts: DataFrame) -> DataFrame:
     byte-order mark is dropped; LF and CRLF endings are both accepted.
     """
     ok = attempts.where((F.col("status") == 200) & F.col("body").isNotNull())
+    # Parsing is CPU-bound per body: spread the bodies over every core.  A
+    # fixed partition count keeps adaptive execution from coalescing the
+    # (small in bytes) bodies back into a single task.
+    spark = attempts.sparkSession
+    ok = ok.repartition(max(spark.sparkContext.defaultParallelism, 1) * 2, "fetch_id")
     # Split each body once, below the explode; the header is then a
     # column carried along, not re-derived for every line.
     split_body = ok.select(

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from spotmarket.operators import dimension, fact, quality, silver
 from spotmarket.plans.core import SILVER_VIEW
+from spotmarket.schemas import FACT_SCHEMA
 from spotmarket.session import new_work_dir
 from spotmarket.sources import tables
 
@@ -41,7 +42,7 @@ def checked_build(spark: SparkSession, bronze: DataFrame, out_root: str) -> Data
         report += [(c.table_name, c.column_name, c.check_name, None, None, None, "skipped") for c in quality.FACT_CHECKS]
     else:
         fact.daily_cost_fact(silver_df).write.mode("overwrite").parquet(f"{out_root}/fct_energy_cost")
-        written = spark.read.parquet(f"{out_root}/fct_energy_cost")
+        written = spark.read.schema(FACT_SCHEMA).parquet(f"{out_root}/fct_energy_cost")
         report += _with_status(quality.summarize_checks(written, quality.FACT_CHECKS).collect())
     return spark.createDataFrame(report, BUILD_SCHEMA)
 

@@ -12,15 +12,35 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from spotmarket.functions.timeparse import ingested_instant, parse_settlement
 from spotmarket.operators import fact, silver
-from spotmarket.schemas import FACT_COLUMNS, SILVER_COLUMNS
+from spotmarket.schemas import FACT_COLUMNS, FACT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from spotmarket.session import new_work_dir
 from spotmarket.sources import partitioned, tables
 from spotmarket.sources.partitioned import in_dates
 
 DATE = "settlement_date"
+VERSIONS_SCHEMA = StructType(
+    [
+        StructField("region_id", StringType()),
+        StructField("settlement_ts", TimestampNTZType()),
+        StructField(
+            "v",
+            StructType(
+                [
+                    StructField("landed", TimestampNTZType()),
+                    StructField("rrp", DoubleType()),
+                    StructField("demand", DoubleType()),
+                    StructField("period_type", StringType()),
+                    StructField("ingested_at", StringType()),
+                ]
+            ),
+        ),
+        StructField(DATE, DateType()),
+    ]
+)
 # Landing time that splits "already stored" from "newly landed" rows in the stored-table jobs.
 DEFAULT_CUTOFF = "2024-04-15T00:00:00"
 
@@ -82,7 +102,7 @@ def merge_versions(spark: SparkSession, new_bronze: DataFrame, path: str) -> lis
     days = partitioned.distinct_dates(incoming, DATE)
     if not days:
         return days
-    current = partitioned.read_dates(spark, path, DATE, days)
+    current = partitioned.read_dates(spark, path, DATE, days, VERSIONS_SCHEMA)
     pool = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
     partitioned.replace_partitions(spark, _newest(pool.select("region_id", "settlement_ts", "v")), path, DATE)
     return days
@@ -96,7 +116,7 @@ def silver_upsert(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF
     path = new_work_dir(spark, "silver_versions")
     load_versions(spark, bronze.where(landed < cut), path)
     merge_versions(spark, bronze.where(landed >= cut), path)
-    return stored_silver(spark.read.parquet(path))
+    return stored_silver(partitioned.read_table(spark, path, VERSIONS_SCHEMA))
 
 
 # ---- stored fact ---------------------------------------------------------
@@ -123,7 +143,7 @@ def refresh_fact(spark: SparkSession, fact_path: str, stats: DataFrame, days: li
     """
     if not days:
         return
-    existing = spark.read.parquet(fact_path) if partitioned.path_exists(spark, fact_path) else None
+    existing = partitioned.read_table(spark, fact_path, FACT_SCHEMA) if partitioned.path_exists(spark, fact_path) else None
     fresh = stats.withColumn("price_change_dod", F.lit(None).cast("double")).select(*FACT_COLUMNS)
     if existing is None:
         partitioned.replace_partitions(spark, fact.with_day_over_day(fresh.drop("price_change_dod")), fact_path, DATE)
@@ -158,7 +178,7 @@ def update_fact_from_silver(spark: SparkSession, silver_path: str, fact_path: st
     """Recompute the fact groups of ``days`` from the stored silver partitions of those days."""
     if not days:
         return
-    day_rows = spark.read.parquet(silver_path).where(in_dates(DATE, days))
+    day_rows = partitioned.read_table(spark, silver_path, SILVER_SCHEMA).where(in_dates(DATE, days))
     refresh_fact(spark, fact_path, fact.daily_stats(day_rows.select(*SILVER_COLUMNS)), days)
 
 
@@ -177,4 +197,4 @@ def daily_cost_fact_incremental(spark: SparkSession, folder: str, cutoff: str =
     after = silver.to_silver(bronze.where(landed >= cut))
     days = store_silver_rows(spark, after, silver_path, append=True)
     update_fact_from_silver(spark, silver_path, fact_path, days)
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    return partitioned.read_table(spark, fact_path, FACT_SCHEMA).select(*FACT_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spotmarket.config import DEFAULT_CONFIG, MarketConfig
+from spotmarket.schemas import FACT_SCHEMA
 from spotmarket.operators import fact, silver
 from spotmarket.session import new_work_dir
 from spotmarket.sources import bronze, landing, tables
@@ -45,7 +46,7 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid lines of successful bodies with their reason, written beside a bronze folder."""
     out = new_work_dir(spark, "quarantine")
     landing.csv_quarantine(tables.fetched_files(spark, folder)).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(landing.QUARANTINE_SCHEMA).parquet(out)
 
 
 def ingest(
@@ -112,7 +113,7 @@ def landing_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     bronze.land_files(attempts, manifest, f"{root}/bronze", f"{root}/quarantine")
     daily = fact.daily_cost_fact(silver.to_silver(bronze.read_bronze(spark, f"{root}/bronze")))
     daily.write.mode("overwrite").parquet(f"{root}/fct_energy_cost")
-    return spark.read.parquet(f"{root}/fct_energy_cost")
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{root}/fct_energy_cost")
 
 
 def warehouse_publish(

@@ -28,6 +28,7 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 MISSING_NUMBER = ("", "NA")
 
 ATTEMPT_KEY = ["yyyymm", "region"]
+QUARANTINE_SCHEMA = "fetch_id bigint, line_no bigint, line string, reason string"
 
 
 def current_attempts(attempts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -42,11 +43,19 @@ def in_dates(col: str, dates: list[dt.date | None]) -> Column:
     return cond | F.col(col).isNull() if None in dates else cond
 
 
-def read_dates(spark: SparkSession, path: str, date_col: str, dates: list[dt.date | None]) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a stored table; with its schema given, an empty table reads as zero rows."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
+def read_dates(
+    spark: SparkSession, path: str, date_col: str, dates: list[dt.date | None], schema: StructType | None = None
+) -> DataFrame | None:
     """The table's rows in the given date partitions, or None when the table does not exist yet."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).where(in_dates(date_col, dates))
+    return read_table(spark, path, schema).where(in_dates(date_col, dates))
 
 
 def distinct_dates(df: DataFrame, date_col: str) -> list[dt.date | None]:

@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import (
+    ArrayType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -57,6 +59,54 @@ FEED_SCHEMA = StructType(
 )
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 DATE = "settlement_date"
+
+# Stored tables of the stream jobs, read with their schema so that empty ones read as zero rows.
+LATEST_SCHEMA = StructType(
+    [
+        StructField("region_id", StringType()),
+        StructField("settlement_ts", TimestampNTZType()),
+        StructField(
+            "cur",
+            StructType(
+                [
+                    StructField("published_at", TimestampType()),
+                    StructField("msg_id", LongType()),
+                    StructField("rrp", DoubleType()),
+                    StructField("total_demand", DoubleType()),
+                ]
+            ),
+        ),
+        StructField("ids", ArrayType(LongType())),
+        StructField("settlement_date", DateType()),
+    ]
+)
+ALERTS_SCHEMA = StructType(
+    FEED_SCHEMA.fields[:4]
+    + [StructField("published_at", TimestampType()), StructField("delay_seconds", LongType()), StructField("settlement_date", DateType())]
+)
+ALERTS_SCHEMA = StructType([f for f in ALERTS_SCHEMA.fields if f.name != "total_demand"])
+WINDOWS_SCHEMA = StructType(
+    [
+        StructField("region_id", StringType()),
+        StructField("window_start", TimestampNTZType()),
+        StructField("avg_price", DoubleType()),
+        StructField("max_price", DoubleType()),
+        StructField("intervals", LongType()),
+        StructField("settlement_date", DateType()),
+    ]
+)
+LOG_SCHEMA = StructType(FEED_SCHEMA.fields + [StructField("settlement_date", DateType())])
+LATE_SCHEMA = StructType(
+    [
+        StructField("region_id", StringType()),
+        StructField("settlement_date", DateType()),
+        StructField("messages", LongType()),
+        StructField("late_messages", LongType()),
+        StructField("corrections", LongType()),
+        StructField("max_delay_seconds", LongType()),
+    ]
+)
+PROGRESS_SCHEMA = StructType([StructField("published_at", TimestampType())])
 KEY = ["region_id", "settlement_ts"]
 MICROS = 1_000_000
 
@@ -113,7 +163,7 @@ def _merge_latest(batch: DataFrame, table_path: str) -> list:
         days = partitioned.distinct_dates(incoming, DATE)
         if not days:
             return days
-        current = partitioned.read_dates(batch.sparkSession, table_path, DATE, days)
+        current = partitioned.read_dates(batch.sparkSession, table_path, DATE, days, LATEST_SCHEMA)
         pool = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
         merged = pool.groupBy(*KEY, DATE).agg(
             F.max("cur").alias("cur"), F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
@@ -177,7 +227,7 @@ def _append_alerts(batch: DataFrame, alerts_path: str, cfg: MarketConfig) -> Non
         days = partitioned.distinct_dates(alerts, DATE)
         if not days:
             return
-        raised = partitioned.read_dates(batch.sparkSession, alerts_path, DATE, days)
+        raised = partitioned.read_dates(batch.sparkSession, alerts_path, DATE, days, ALERTS_SCHEMA)
         fresh = alerts if raised is None else alerts.join(raised.select(*KEY), KEY, "left_anti")
         fresh.write.mode("append").partitionBy(DATE).parquet(alerts_path)
     finally:
@@ -218,13 +268,14 @@ def _emit_final_windows(
     """Append windows that ended at or before ``cut`` (market time) and were not emitted yet."""
     if not partitioned.path_exists(spark, pending_path):
         return
-    pending = spark.read.parquet(pending_path)
+    pending = partitioned.read_table(spark, pending_path, LATEST_SCHEMA)
     windows = _window_rows(pending, minutes)
     if cut is not None:
         windows = windows.where(F.timestamp_add("MINUTE", F.lit(minutes), F.col("window_start")) <= cut)
     windows = windows.withColumn(DATE, F.col("window_start").cast("date"))
     if partitioned.path_exists(spark, out_path):
-        windows = windows.join(spark.read.parquet(out_path).select("region_id", "window_start"), ["region_id", "window_start"], "left_anti")
+        emitted = partitioned.read_table(spark, out_path, WINDOWS_SCHEMA).select("region_id", "window_start")
+        windows = windows.join(emitted, ["region_id", "window_start"], "left_anti")
     windows.write.mode("append").partitionBy(DATE).parquet(out_path)
 
 
@@ -239,7 +290,7 @@ def _half_hour_batch(
     ).parquet(progress_path)
     if not partitioned.path_exists(spark, progress_path):
         return
-    seen = spark.read.parquet(progress_path).agg(F.max(F.unix_micros("published_at"))).first()[0]
+    seen = partitioned.read_table(spark, progress_path, PROGRESS_SCHEMA).agg(F.max(F.unix_micros("published_at"))).first()[0]
     if seen is None:
         return
     # A window is final once every interval in it is more than max_late hours behind the feed:
@@ -286,7 +337,7 @@ def _fact_batch(batch: DataFrame, latest_path: str, fact_path: str) -> None:
     if not days:
         return
     spark = batch.sparkSession
-    rows = partitioned.read_dates(spark, latest_path, DATE, days)
+    rows = partitioned.read_dates(spark, latest_path, DATE, days, LATEST_SCHEMA)
     silver_rows = silver.label_intervals(
         rows.select(
             *KEY,
@@ -320,12 +371,12 @@ def _late_batch(batch: DataFrame, log_path: str, out_path: str, late_minutes: in
         days = partitioned.distinct_dates(firsts, DATE)
         if not days:
             return
-        logged = partitioned.read_dates(spark, log_path, DATE, days)
+        logged = partitioned.read_dates(spark, log_path, DATE, days, LOG_SCHEMA)
         fresh = firsts if logged is None else firsts.join(logged.select("msg_id"), "msg_id", "left_anti")
         fresh.write.mode("append").partitionBy(DATE).parquet(log_path)
     finally:
         firsts.unpersist()
-    log = spark.read.parquet(log_path).where(partitioned.in_dates(DATE, days))
+    log = partitioned.read_table(spark, log_path, LOG_SCHEMA).where(partitioned.in_dates(DATE, days))
     late = lateness_micros(F.col("published_at"), F.col("settlement_ts"), cfg)
     stats = log.groupBy("region_id", DATE).agg(
         F.count(F.lit(1)).alias("messages"),

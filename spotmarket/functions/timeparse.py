@@ -34,18 +34,12 @@ def try_parse_settlement(text: Column) -> Column:
     """Parse settlement text, giving null for text that is not a real time.
 
     Used where bad text must be counted or quarantined rather than fail
-    the job.  The text must also match the shape digit groups
-    ``y/M/d H:m:s`` exactly.
+    the job.  The text must have the digit-group shape ``y/M/d H:m:s``;
+    the lenient parse then rejects impossible dates and times.
     """
-    shape = r"^(\d{4})/(\d{1,2})/(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-    year, month, day, hour, minute, second = (
-        F.regexp_extract(text, shape, i).cast("int") for i in range(1, 7)
-    )
-    in_range = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    return F.when(
-        text.rlike(shape) & in_range,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
-    )
+    shaped = text.rlike(r"^\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$")
+    valid = shaped & F.try_to_timestamp(text, F.lit(SETTLEMENT_PATTERN)).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(text, F.lit(SETTLEMENT_PATTERN)))
 
 
 def settlement_day(ts: Column) -> Column:

@@ -65,8 +65,8 @@ def fetch_status(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _field(fields: Column, header: Column, name: str) -> Column:
-    pos = F.array_position(header, F.lit(name)).cast("int")
+def _field(fields: Column, name: str) -> Column:
+    pos = F.col(f"_pos_{name}")
     return F.when(pos > 0, F.try_element_at(fields, pos))
 
 
@@ -74,8 +74,9 @@ def split_lines(attempts: DataFrame) -> DataFrame:
     """One row per non-blank data line of each successful body.
 
     Output columns: ``fetch_id``, ``line_no`` (1 = first line after the
-    header), ``line`` (without its line ending), ``header`` (array of
-    column names) and ``fields`` (array of field texts).  A leading
+    header), ``line`` (without its line ending), ``header_size``, the
+    position of each CSV column in the header (``_pos_<name>``, 0 when
+    absent) and ``fields`` (array of field texts).  A leading
     byte-order mark is dropped; LF and CRLF endings are both accepted.
     """
     ok = attempts.where((F.col("status") == 200) & F.col("body").isNotNull())
@@ -89,13 +90,19 @@ def split_lines(attempts: DataFrame) -> DataFrame:
     split_body = ok.select(
         "fetch_id", F.split(F.regexp_replace(F.col("body"), "^\ufeff", ""), "\r?\n", -1).alias("lines")
     ).select("fetch_id", "lines", F.split(F.element_at(F.col("lines"), 1), ",", -1).alias("header"))
-    exploded = split_body.select("fetch_id", "header", F.posexplode("lines").alias("line_no", "line"))
+    # Where each CSV column sits in this body's header: found once per body, not per line.
+    positions = [F.array_position(F.col("header"), F.lit(n)).cast("int").alias(f"_pos_{n}") for n in CSV_COLUMNS]
+    per_body = split_body.select("fetch_id", "lines", F.size("header").alias("header_size"), *positions)
+    exploded = per_body.select(
+        "fetch_id", "header_size", *[f"_pos_{n}" for n in CSV_COLUMNS], F.posexplode("lines").alias("line_no", "line")
+    )
     data = exploded.where((F.col("line_no") >= 1) & (F.col("line") != ""))
     return data.select(
         "fetch_id",
         F.col("line_no").cast("long").alias("line_no"),
         "line",
-        "header",
+        "header_size",
+        *[f"_pos_{n}" for n in CSV_COLUMNS],
         F.split(F.col("line"), ",", -1).alias("fields"),
     )
 
@@ -114,13 +121,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Binding and validation are two projections: the validators refer to
     the bound columns instead of repeating the header lookup.
     """
-    fields, header = F.col("fields"), F.col("header")
+    fields = F.col("fields")
     bound = lines.select(
         "fetch_id",
         "line_no",
         "line",
-        (F.size(fields) == F.size(header)).alias("_count_ok"),
-        *[_field(fields, header, name).alias(f"_{name}") for name in CSV_COLUMNS],
+        (F.size(fields) == F.col("header_size")).alias("_count_ok"),
+        *[_field(fields, name).alias(f"_{name}") for name in CSV_COLUMNS],
     )
     reason = (
         F.when(~F.col("_count_ok"), "field_count")
@@ -146,8 +153,8 @@ def parse_lines(classified: DataFrame) -> DataFrame:
         "line_no",
         "REGION",
         "SETTLEMENTDATE",
-        F.when(F.col("reason").isNull(), _number(F.col("_demand_text"))).alias("TOTALDEMAND"),
-        F.when(F.col("reason").isNull(), _number(F.col("_price_text"))).alias("RRP"),
+        _number(F.col("_demand_text")).alias("TOTALDEMAND"),
+        _number(F.col("_price_text")).alias("RRP"),
         "PERIODTYPE",
     )
 

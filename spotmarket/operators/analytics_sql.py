@@ -420,3 +420,47 @@ SELECT coalesce(fs.region_id, bs.region_id) AS region_id, coalesce(fs.settlement
          WHEN abs(feed_price - bronze_price) <= 0.005 THEN 'match' ELSE 'differs' END AS status
 FROM fs FULL OUTER JOIN bs ON fs.region_id = bs.region_id AND fs.settlement_ts = bs.settlement_ts
 """
+
+# Half-hour buckets act as silver rows.  Bucket means are exact decimals, kept here as
+# integers in 1e-12 units (rounded half up), so every later rounding is integer arithmetic.
+_E12 = "CAST(1000000000000 AS HUGEINT)"
+_E10 = "CAST(10000000000 AS HUGEINT)"
+HALF_HOUR_COST_FACT_SQL = f"""
+{_SILVER},
+hh AS (
+    SELECT region_id, time_bucket(INTERVAL 30 MINUTE, settlement_ts) AS ts,
+        {half_away('sum(p5) * 10000000', 'count(*)')} AS pm,
+        {half_away('sum(d5) * 10000000', 'count(*)')} AS dm
+    FROM ks GROUP BY ALL
+),
+b AS (
+    SELECT region_id, CAST(ts AS DATE) AS settlement_date, CAST(date_trunc('month', ts) AS DATE) AS settlement_month,
+        CASE WHEN hour(ts) BETWEEN 7 AND 21 THEN 'peak' ELSE 'off_peak' END AS time_of_use_band, pm, dm
+    FROM hh
+),
+g AS (
+    SELECT region_id, settlement_date, settlement_month, time_of_use_band,
+        sum(pm) AS sp, min(pm) AS mn, max(pm) AS mx,
+        percentile_disc(0.5) WITHIN GROUP (ORDER BY pm) + percentile_disc(0.5) WITHIN GROUP (ORDER BY pm DESC) AS mid2,
+        sum(dm) AS sd, max(dm) AS md,
+        CAST(count(*) FILTER (WHERE pm > 300 * {_E12}) AS BIGINT) AS spikes, CAST(count(*) AS BIGINT) AS n,
+        sum(pm * dm) AS spd
+    FROM b GROUP BY ALL
+),
+f AS (
+    SELECT region_id, settlement_date, settlement_month, time_of_use_band,
+        {half_away('sp', f'n * {_E10}')} / 100.0 AS avg_price_aud_mwh,
+        {half_away('mn', _E10)} / 100.0 AS min_price_aud_mwh,
+        {half_away('mx', _E10)} / 100.0 AS max_price_aud_mwh,
+        {half_away('mid2', f'2 * {_E10}')} / 100.0 AS median_price_aud_mwh,
+        {half_away('sd', f'n * {_E10}')} / 100.0 AS avg_demand_mw,
+        {half_away('md', _E10)} / 100.0 AS peak_demand_mw,
+        spikes AS spike_intervals, n AS total_intervals,
+        CAST({half_away('spd', f'2 * {_E12} * {_E12}')} AS DOUBLE) AS est_market_cost_aud,
+        {half_away('spikes * 10000', 'n')} / 100.0 AS spike_pct
+    FROM g
+)
+SELECT *, round(avg_price_aud_mwh - lag(avg_price_aud_mwh) OVER (
+    PARTITION BY region_id, time_of_use_band ORDER BY settlement_date NULLS LAST), 2) + 0.0 AS price_change_dod
+FROM f
+"""

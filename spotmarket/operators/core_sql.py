@@ -214,3 +214,16 @@ LATEST_INTERVAL_VERSIONS_SQL = f"""
 WITH {LATEST_CTE}
 SELECT * EXCLUDE (d5) FROM latest
 """
+
+# The gated build: dimension and silver checks always run; the fact's three checks are
+# skipped (null counts) when any silver check fails.
+CHECKED_BUILD_SQL = f"""
+WITH report AS ({QUALITY_REPORT_SQL}),
+gate AS (SELECT count(*) FILTER (WHERE table_name = 'silver' AND failures <> 0) AS failed FROM report)
+SELECT table_name, column_name, check_name,
+    CASE WHEN table_name = 'fact' AND failed > 0 THEN NULL ELSE failures END AS failures,
+    CASE WHEN table_name = 'fact' AND failed > 0 THEN NULL ELSE should_warn END AS should_warn,
+    CASE WHEN table_name = 'fact' AND failed > 0 THEN NULL ELSE should_error END AS should_error,
+    CASE WHEN table_name = 'fact' AND failed > 0 THEN 'skipped' WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM report, gate
+"""

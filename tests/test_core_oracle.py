@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spotmarket.operators import core_sql
-from spotmarket.plans import core
+from spotmarket.plans import build, core
 from tests.oracle import assert_matches
 
 CASES = [
@@ -18,6 +18,7 @@ CASES = [
     ("check_accepted_values", core.check_accepted_values, core_sql.CHECK_ACCEPTED_VALUES_SQL),
     ("check_unique", core.check_unique, core_sql.CHECK_UNIQUE_SQL),
     ("latest_interval_versions", core.latest_interval_versions, core_sql.LATEST_INTERVAL_VERSIONS_SQL),
+    ("checked_build", build.checked_build_job, core_sql.CHECKED_BUILD_SQL),
 ]
 
 

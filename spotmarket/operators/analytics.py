@@ -430,3 +430,29 @@ def top_spike_days(fact: DataFrame, top: int = 20) -> DataFrame:
         "total_intervals",
         "max_price",
     )
+
+
+def price_duration_curve(silver: DataFrame, steps: int = 100) -> DataFrame:
+    """Price duration curve per region: the price exceeded in ``k`` percent of intervals, k = 0..steps.
+
+    A duration curve sorts a region's interval prices from dearest to
+    cheapest; the value at k percent is the exact (interpolated)
+    percentile at 1 - k/steps, so k = 0 is the maximum and k = steps the
+    minimum.  One percentile aggregate per region (a value-to-count map)
+    gives every point; the points are then unpivoted.
+    """
+    qs = [1.0 - k / steps for k in range(steps + 1)]
+    per_region = (
+        keyed_silver(silver)
+        .groupBy("region_id")
+        .agg(F.count(F.lit(1)).alias("intervals"), F.percentile(_price(), qs).alias("ps"))
+    )
+    points = per_region.select(
+        "region_id", "intervals", F.posexplode(F.col("ps")).alias("k", "price_aud_mwh")
+    )
+    return points.select(
+        "region_id",
+        F.col("k").cast("int").alias("exceedance_pct"),
+        "price_aud_mwh",
+        "intervals",
+    )

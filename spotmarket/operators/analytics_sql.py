@@ -464,3 +464,14 @@ SELECT *, round(avg_price_aud_mwh - lag(avg_price_aud_mwh) OVER (
     PARTITION BY region_id, time_of_use_band ORDER BY settlement_date NULLS LAST), 2) + 0.0 AS price_change_dod
 FROM f
 """
+
+PRICE_DURATION_CURVE_SQL = f"""
+{_SILVER},
+q AS (
+    SELECT region_id, CAST(count(*) AS BIGINT) AS intervals,
+        quantile_cont(rrp_aud_mwh, [1 - k / 100 for k in range(0, 101)]) AS v
+    FROM ks GROUP BY 1
+)
+SELECT region_id, CAST(k AS INTEGER) AS exceedance_pct, v[k + 1] AS price_aud_mwh, intervals
+FROM q, range(0, 101) t(k)
+"""

@@ -54,6 +54,10 @@ def plan_validation(spark: SparkSession, folder: str) -> DataFrame:
     return procurement.plan_validation(tables.planned_load(spark, folder), tables.price_demand(spark, folder))
 
 
+def price_duration_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_duration_curve(silver_frame(spark, folder))
+
+
 def half_hour_prices(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.half_hour_prices(silver_frame(spark, folder))
 

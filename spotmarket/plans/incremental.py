@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
@@ -89,7 +90,9 @@ def stored_silver(versions: DataFrame) -> DataFrame:
 
 def load_versions(spark: SparkSession, bronze: DataFrame, path: str) -> None:
     """Write the initial version table from a bronze frame."""
-    interval_versions(bronze).write.mode("overwrite").partitionBy(DATE).parquet(path)
+    interval_versions(bronze).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        DATE
+    ).parquet(path)
 
 
 def merge_versions(spark: SparkSession, new_bronze: DataFrame, path: str) -> list[dt.date]:
@@ -168,9 +171,18 @@ def refresh_fact(spark: SparkSession, fact_path: str, stats: DataFrame, days: li
 
 
 def store_silver_rows(spark: SparkSession, silver_rows: DataFrame, path: str, append: bool) -> list[dt.date]:
-    """Append silver rows to a date-partitioned silver store; return the days they touch."""
-    days = partitioned.distinct_dates(silver_rows, DATE)
-    silver_rows.write.mode("append" if append else "overwrite").partitionBy(DATE).parquet(path)
+    """Append silver rows to a date-partitioned silver store; return the days they touch.
+
+    The rows are persisted for the two passes (days, write) so bronze is
+    parsed once; a lost block is recomputed from its lineage.
+    """
+    rows = silver_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = partitioned.distinct_dates(rows, DATE)
+        writer = rows.write.mode("append" if append else "overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(DATE).parquet(path)
+    finally:
+        rows.unpersist()
     return days
 
 
@@ -192,7 +204,9 @@ def daily_cost_fact_incremental(spark: SparkSession, folder: str, cutoff: str =
 
     before = silver.to_silver(bronze.where(landed < cut))
     store_silver_rows(spark, before, silver_path, append=False)
-    fact.daily_cost_fact(before).write.mode("overwrite").partitionBy(DATE).parquet(fact_path)
+    fact.daily_cost_fact(before).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        DATE
+    ).parquet(fact_path)
 
     after = silver.to_silver(bronze.where(landed >= cut))
     days = store_silver_rows(spark, after, silver_path, append=True)

@@ -41,6 +41,7 @@ CASES = [
     ("bronze_file_audit", analyses.bronze_file_audit, sql.BRONZE_FILE_AUDIT_SQL),
     ("feed_bronze_reconciliation", analyses.feed_bronze_reconciliation, sql.FEED_BRONZE_RECONCILIATION_SQL),
     ("half_hour_cost_fact", analyses.half_hour_cost_fact, sql.HALF_HOUR_COST_FACT_SQL),
+    ("price_duration_curve", analyses.price_duration_curve, sql.PRICE_DURATION_CURVE_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ from spotmarket.schemas import FACT_SCHEMA
 from spotmarket.operators import fact, silver
 from spotmarket.session import new_work_dir
 from spotmarket.sources import bronze, landing, tables
+from spotmarket.sources.partitioned import path_exists as partitioned_path_exists
 
 
 def latest_file_day(attempts: DataFrame) -> dt.date:
@@ -137,3 +138,46 @@ def warehouse_publish(
         ("dimension", tables_by_name["dimension"], dimension.region_dimension(spark), 100),
     ]
     return warehouse.publish(spark, targets, url, properties)
+
+
+def remote_ingest(
+    spark: SparkSession,
+    base_url: str,
+    months: Sequence[str],
+    regions: Sequence[str],
+    bronze_path: str,
+    fetch_log_path: str,
+    timeout: float = 30.0,
+) -> DataFrame:
+    """Fetch each region's file of each month from ``base_url`` and land them into bronze.
+
+    The attempts are appended to ``fetch_log_path`` first (each file is
+    downloaded once, and a rerun reads the recorded bodies rather than
+    fetching again); landing then reads this run's attempts from the
+    log.  Returns the run's fetch status per file.
+    """
+    from spotmarket.sources import remote
+
+    manifest = bronze.file_manifest(spark, months, regions, base_url)
+    first_id = 0
+    if partitioned_path_exists(spark, fetch_log_path):
+        first_id = (spark.read.parquet(fetch_log_path).agg(F.max("fetch_id")).first()[0] or -1) + 1
+    remote.fetch_manifest(manifest, timeout=timeout, first_fetch_id=first_id).write.mode("append").parquet(
+        fetch_log_path
+    )
+    attempts = spark.read.schema(remote.ATTEMPT_SCHEMA).parquet(fetch_log_path).where(F.col("fetch_id") >= first_id)
+    return bronze.land_files(attempts, manifest, bronze_path, bronze_path.rstrip("/") + "_quarantine")
+
+
+def lookback_months(spark: SparkSession, folder: str, lookback_days: int = DEFAULT_CONFIG.default_lookback_days) -> DataFrame:
+    """The file months a landing run as of the newest requested month would fetch."""
+    as_of = latest_file_day(tables.fetched_files(spark, folder))
+    return bronze.lookback_months(spark, as_of, lookback_days)
+
+
+def file_manifest(spark: SparkSession, folder: str, lookback_days: int = DEFAULT_CONFIG.default_lookback_days) -> DataFrame:
+    """Every (month, region, url) such a run would fetch, for the regions fetch attempts were made for."""
+    attempts = tables.fetched_files(spark, folder)
+    months = [r[0] for r in lookback_months(spark, folder, lookback_days).collect()]
+    base = attempts.select(F.regexp_extract("url", r"^(.*)/[^/]*$", 1).alias("base")).first()["base"]
+    return bronze.file_manifest(spark, months, requested_regions(attempts), base)

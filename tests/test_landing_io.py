@@ -88,3 +88,28 @@ def test_negative_days_rejected_by_pricing(spark):
 
     with pytest.raises(ValueError):
         procurement.recent_weighted_prices(spark.createDataFrame([], "x int"), dt.date(2024, 1, 1), 0)
+
+
+def test_remote_ingest_fetches_in_parallel_and_skips_missing_files(spark, tmp_path):
+    from spotmarket.plans.landing import remote_ingest
+
+    site = tmp_path / "site"
+    site.mkdir()
+    # Made up for the test: two monthly files served from a local folder; QLD1's file is missing.
+    (site / "PRICE_AND_DEMAND_202403_NSW1.csv").write_text(NSW_BODY)
+    (site / "PRICE_AND_DEMAND_202403_VIC1.csv").write_text(VIC_BODY)
+    bronze_path, log_path = str(tmp_path / "bronze"), str(tmp_path / "fetch_log")
+    status = {r.region: r for r in remote_ingest(
+        spark, f"file://{site}", ["202403"], ["NSW1", "VIC1", "QLD1"], bronze_path, log_path
+    ).collect()}
+    assert status["NSW1"].outcome == "loaded" and status["VIC1"].outcome == "loaded"
+    assert status["QLD1"].outcome == "skipped" and status["QLD1"].last_status is None
+    assert "Error" in status["QLD1"].last_error
+    landed = bronze.read_bronze(spark, bronze_path)
+    assert landed.count() == 3
+    assert {r.region_id for r in landed.collect()} == {"NSW1", "VIC1"}
+    # A second run appends new attempts with fresh ids and lands the same rows again.
+    remote_ingest(spark, f"file://{site}", ["202403"], ["NSW1", "VIC1", "QLD1"], bronze_path, log_path)
+    log = spark.read.parquet(log_path)
+    assert log.count() == 6 and log.select("fetch_id").distinct().count() == 6
+    assert bronze.read_bronze(spark, bronze_path).count() == 3

@@ -69,11 +69,12 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     rows.write.mode("overwrite").parquet(staging)
     try:
-        staged = spark.read.parquet(staging)
+        # No repartition by date: one busy day would then be written by one task.
         (
-            staged.repartition(date_col)
+            spark.read.parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("maxRecordsPerFile", 5_000_000)
             .partitionBy(date_col)
             .parquet(path)
         )

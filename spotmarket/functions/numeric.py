@@ -38,11 +38,6 @@ def round_half_away(value: Column, places: int) -> Column:
     return F.round(value, places).cast("double")
 
 
-def round_double_half_away(value: Column, places: int) -> Column:
-    """Round a double that holds at most five decimals, half away from zero."""
-    return round_half_away(value.cast(DecimalType(38, 10)), places)
-
-
 def round_half_even(value: Column, places: int) -> Column:
     """Round a double half to even at ``places`` decimals, as NumPy does.
 

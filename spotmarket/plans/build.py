@@ -10,7 +10,6 @@ rows each; the gate decision collects them to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spotmarket.operators import dimension, fact, quality, silver

@@ -19,7 +19,6 @@ from spotmarket.schemas import BRONZE_COLUMNS
 
 # CSV columns of a price-and-demand file, bound by header name.
 CSV_TEXT_COLUMNS = ("REGION", "SETTLEMENTDATE", "PERIODTYPE")
-CSV_NUMBER_COLUMNS = ("TOTALDEMAND", "RRP")
 CSV_COLUMNS = ("REGION", "SETTLEMENTDATE", "TOTALDEMAND", "RRP", "PERIODTYPE")
 
 # A decimal number, optionally signed, with an optional exponent.

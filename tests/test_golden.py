@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from spotmarket.operators import analytics, dimension, fact, quality, silver

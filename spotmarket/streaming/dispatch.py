@@ -263,20 +263,49 @@ def _window_rows(pending: DataFrame, minutes: int) -> DataFrame:
 
 
 def _emit_final_windows(
-    spark: SparkSession, pending_path: str, out_path: str, cut: F.Column | None, minutes: int
+    spark: SparkSession,
+    pending_path: str,
+    out_path: str,
+    since_micros: int | None,
+    cut_micros: int | None,
+    minutes: int,
 ) -> None:
-    """Append windows that ended at or before ``cut`` (market time) and were not emitted yet."""
+    """Append windows ending in (since, cut] (market time, microseconds) not emitted yet.
+
+    Only the days those windows can fall on are read from the pending
+    and output tables, so a batch's work does not grow with history.
+    """
     if not partitioned.path_exists(spark, pending_path):
         return
     pending = partitioned.read_table(spark, pending_path, LATEST_SCHEMA)
+    day = 86_400 * MICROS
+    if since_micros is not None:
+        first_day = (since_micros - minutes * 60 * MICROS) // day
+        pending = pending.where(F.unix_date(F.col(DATE)) >= F.lit(first_day))
+    if cut_micros is not None:
+        pending = pending.where(F.unix_date(F.col(DATE)) <= F.lit(cut_micros // day + 1))
     windows = _window_rows(pending, minutes)
-    if cut is not None:
-        windows = windows.where(F.timestamp_add("MINUTE", F.lit(minutes), F.col("window_start")) <= cut)
-    windows = windows.withColumn(DATE, F.col("window_start").cast("date"))
-    if partitioned.path_exists(spark, out_path):
-        emitted = partitioned.read_table(spark, out_path, WINDOWS_SCHEMA).select("region_id", "window_start")
-        windows = windows.join(emitted, ["region_id", "window_start"], "left_anti")
-    windows.write.mode("append").partitionBy(DATE).parquet(out_path)
+    end = F.timestamp_add("MINUTE", F.lit(minutes), F.col("window_start"))
+    if cut_micros is not None:
+        windows = windows.where(end <= from_micros(F.lit(cut_micros)))
+    windows = windows.withColumn(DATE, F.col("window_start").cast("date")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = partitioned.distinct_dates(windows, DATE)
+        if not days:
+            return
+        emitted = partitioned.read_dates(spark, out_path, DATE, days, WINDOWS_SCHEMA)
+        if emitted is not None:
+            windows = windows.join(emitted.select("region_id", "window_start"), ["region_id", "window_start"], "left_anti")
+        windows.write.mode("append").partitionBy(DATE).parquet(out_path)
+    finally:
+        windows.unpersist()
+
+
+def _cut_micros(seen_micros: int | None, max_late_hours: int, cfg: MarketConfig) -> int | None:
+    """Market-time instant up to which windows are final: newest publication + offset - max lateness."""
+    if seen_micros is None:
+        return None
+    return seen_micros + (cfg.market_utc_offset_hours - max_late_hours) * 3600 * MICROS
 
 
 def _half_hour_batch(
@@ -285,19 +314,26 @@ def _half_hour_batch(
     spark = batch.sparkSession
     max_late = max_late_hours * 3600 * MICROS
     _merge_latest(_counted(batch, max_late, cfg), pending_path)
+
+    def newest_seen() -> int | None:
+        if not partitioned.path_exists(spark, progress_path):
+            return None
+        progress = partitioned.read_table(spark, progress_path, PROGRESS_SCHEMA)
+        return progress.agg(F.max(F.unix_micros("published_at"))).first()[0]
+
+    before = newest_seen()
     batch.agg(F.max("published_at").alias("published_at")).where(F.col("published_at").isNotNull()).write.mode(
         "append"
     ).parquet(progress_path)
-    if not partitioned.path_exists(spark, progress_path):
-        return
-    seen = partitioned.read_table(spark, progress_path, PROGRESS_SCHEMA).agg(F.max(F.unix_micros("published_at"))).first()[0]
-    if seen is None:
-        return
-    # A window is final once every interval in it is more than max_late hours behind the feed:
-    # the cut, in market time, is the newest publication instant + offset - max_late.
-    shift = (cfg.market_utc_offset_hours - max_late_hours) * 3600 * MICROS
-    seen_market = from_micros(F.lit(seen + shift))
-    _emit_final_windows(spark, pending_path, out_path, seen_market, minutes)
+    # A window is final once every interval in it is more than max_late hours behind the feed.
+    _emit_final_windows(
+        spark,
+        pending_path,
+        out_path,
+        _cut_micros(before, max_late_hours, cfg),
+        _cut_micros(newest_seen(), max_late_hours, cfg),
+        minutes,
+    )
 
 
 def half_hour_windows(
@@ -323,7 +359,7 @@ def half_hour_windows(
 
 def flush_half_hour_windows(spark: SparkSession, pending_path: str, out_path: str, minutes: int = 30) -> None:
     """At the end of a feed, emit every window not emitted yet."""
-    _emit_final_windows(spark, pending_path, out_path, None, minutes)
+    _emit_final_windows(spark, pending_path, out_path, None, None, minutes)
 
 
 # ---- the daily cost fact kept current -----------------------------------------

@@ -181,3 +181,13 @@ def file_manifest(spark: SparkSession, folder: str, lookback_days: int = DEFAULT
     months = [r[0] for r in lookback_months(spark, folder, lookback_days).collect()]
     base = attempts.select(F.regexp_extract("url", r"^(.*)/[^/]*$", 1).alias("base")).first()["base"]
     return bronze.file_manifest(spark, months, requested_regions(attempts), base)
+
+
+def csv_ingest(spark: SparkSession, paths: str | list[str], bronze_path: str) -> DataFrame:
+    """Land stored monthly region CSV files into bronze (header-bound, invalid lines quarantined).
+
+    Returns the landing log of the files found.
+    """
+    attempts = landing.csv_files_as_attempts(spark, paths)
+    manifest = attempts.select("yyyymm", "region", "url")
+    return bronze.land_files(attempts, manifest, bronze_path, bronze_path.rstrip("/") + "_quarantine")

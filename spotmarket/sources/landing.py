@@ -188,3 +188,31 @@ def bronze_rows(attempts: DataFrame, chosen: DataFrame, parsed: DataFrame) -> Da
         F.col("yyyymm").alias("source_month"),
     )
     return parsed.join(files, on="fetch_id").select(*BRONZE_COLUMNS)
+
+
+# Month and region encoded in a landed file's name: ..._{yyyyMM}_{region}.csv
+FILE_NAME_PATTERN = r"_(\d{6})_([^_/]+)\.csv$"
+
+
+def csv_files_as_attempts(spark, paths: str | list[str]) -> DataFrame:
+    """Landed CSV files read whole, one row per file, shaped like successful fetch attempts.
+
+    The file's month and region come from its name, its path is the
+    source URL and its modification time the landing time, so the same
+    header-bound parser and bronze tagging apply to stored files.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("value").alias("body"),
+        F.col("_metadata.file_path").alias("url"),
+        F.col("_metadata.file_modification_time").alias("requested_at"),
+    )
+    return files.select(
+        F.xxhash64("url").alias("fetch_id"),
+        "url",
+        F.regexp_extract("url", FILE_NAME_PATTERN, 1).alias("yyyymm"),
+        F.regexp_extract("url", FILE_NAME_PATTERN, 2).alias("region"),
+        "requested_at",
+        F.lit(200).cast("int").alias("status"),
+        F.lit(None).cast("string").alias("error"),
+        "body",
+    )

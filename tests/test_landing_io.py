@@ -113,3 +113,22 @@ def test_remote_ingest_fetches_in_parallel_and_skips_missing_files(spark, tmp_pa
     log = spark.read.parquet(log_path)
     assert log.count() == 6 and log.select("fetch_id").distinct().count() == 6
     assert bronze.read_bronze(spark, bronze_path).count() == 3
+
+
+def test_csv_files_land_like_fetched_bodies(spark, tmp_path):
+    from spotmarket.plans.landing import csv_ingest
+
+    folder = tmp_path / "files"
+    folder.mkdir()
+    # Made up for the test: stored monthly files, one with reordered columns.
+    (folder / "PRICE_AND_DEMAND_202403_NSW1.csv").write_text(NSW_BODY)
+    (folder / "PRICE_AND_DEMAND_202403_VIC1.csv").write_text(VIC_BODY)
+    (folder / "README.txt").write_text("not a price file")
+    bronze_path = str(tmp_path / "bronze")
+    log = {r.region: r for r in csv_ingest(spark, str(folder / "*.csv"), bronze_path).collect()}
+    assert set(log) == {"NSW1", "VIC1"} and all(r.outcome == "loaded" for r in log.values())
+    landed = bronze.read_bronze(spark, bronze_path).collect()
+    assert len(landed) == 3
+    vic = [r for r in landed if r.region_id == "VIC1"][0]
+    assert (vic.REGION, vic.RRP, vic.TOTALDEMAND, vic.source_month) == ("VIC1", 1e-05, 5000.0, "202403")
+    assert vic._source_url.endswith("PRICE_AND_DEMAND_202403_VIC1.csv")

@@ -132,3 +132,22 @@ def test_csv_files_land_like_fetched_bodies(spark, tmp_path):
     vic = [r for r in landed if r.region_id == "VIC1"][0]
     assert (vic.REGION, vic.RRP, vic.TOTALDEMAND, vic.source_month) == ("VIC1", 1e-05, 5000.0, "202403")
     assert vic._source_url.endswith("PRICE_AND_DEMAND_202403_VIC1.csv")
+
+
+def test_union_by_name_keeps_repeats_and_fills_missing_columns(spark):
+    # Made up for the test: two regional frames, the second without PERIODTYPE and in another column order.
+    a = spark.createDataFrame([("NSW1", 1.0, "TRADE"), ("NSW1", 1.0, "TRADE")], "REGION string, RRP double, PERIODTYPE string")
+    b = spark.createDataFrame([(2.0, "VIC1")], "RRP double, REGION string")
+    rows = sorted(map(tuple, bronze.union_by_name([a, b]).collect()), key=str)
+    assert rows == [("NSW1", 1.0, "TRADE"), ("NSW1", 1.0, "TRADE"), ("VIC1", 2.0, None)]
+
+
+def test_prefix_scan_reads_files_missing_a_column(spark, tmp_path):
+    root = tmp_path / "mixed"
+    full = spark.createDataFrame(
+        [("NSW1", "2024/03/01 00:05:00", 1.0, 2.0, "TRADE", "NSW1", "u", "t", "202403")], bronze.BRONZE_SCHEMA
+    )
+    full.write.parquet(str(root / "a"))
+    full.drop("PERIODTYPE").write.parquet(str(root / "b" / "c"))
+    scanned = bronze.scan_prefix(spark, str(root))
+    assert scanned.count() == 2 and scanned.where("PERIODTYPE IS NULL").count() == 1

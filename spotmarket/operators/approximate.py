@@ -13,7 +13,7 @@ Distinct intervals and landings use HyperLogLog++
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotmarket.operators.silver import keyed_silver
@@ -41,9 +41,8 @@ def approx_spike_heavy_hitters(silver: DataFrame, share: float = 0.02) -> DataFr
     """Regions holding at least ``share`` of all price spikes, with their spike counts."""
     spikes = silver.where(F.col("is_price_spike") & F.col("region_id").isNotNull())
     per_region = spikes.groupBy("region_id").agg(F.count(F.lit(1)).alias("approx_spikes"))
-    total = per_region.agg(F.sum("approx_spikes").alias("spike_total"))
-    # The total is a single row; joining it on a constant key keeps the plan a plain equi-join.
-    with_total = per_region.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
+    # The total runs over one row per region, so a single window partition stays small.
+    with_total = per_region.withColumn("spike_total", F.sum("approx_spikes").over(Window.partitionBy()))
     return with_total.where(F.col("approx_spikes") >= F.col("spike_total") * F.lit(share)).select(
         "region_id", "approx_spikes", F.col("spike_total").cast("long").alias("spike_total")
     )

@@ -171,16 +171,20 @@ def refresh_fact(spark: SparkSession, fact_path: str, stats: DataFrame, days: li
 
 
 def store_silver_rows(spark: SparkSession, silver_rows: DataFrame, path: str, append: bool) -> list[dt.date]:
-    """Append silver rows to a date-partitioned silver store; return the days they touch.
+    """Write silver rows to a date-partitioned silver store; return the days an append touched.
 
-    The rows are persisted for the two passes (days, write) so bronze is
-    parsed once; a lost block is recomputed from its lineage.
+    A first load (``append`` false) replaces the store and returns no
+    days.  For an append the rows are persisted for the two passes
+    (days, write) so bronze is parsed once; a lost block is recomputed
+    from its lineage.
     """
+    if not append:
+        silver_rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(DATE).parquet(path)
+        return []
     rows = silver_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = partitioned.distinct_dates(rows, DATE)
-        writer = rows.write.mode("append" if append else "overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(DATE).parquet(path)
+        rows.write.mode("append").partitionBy(DATE).parquet(path)
     finally:
         rows.unpersist()
     return days

@@ -128,3 +128,17 @@ LANDING_TO_FACT_SQL = f"""
 WITH {LINES_CTE}, {_landed_cte(None)}, {silver_cte("landed")}, {FACT_CTE}
 SELECT * FROM fact
 """
+
+LOOKBACK_MONTHS_SQL = """
+WITH as_of_day AS (SELECT last_day(strptime(max(yyyymm), '%Y%m')) AS d FROM fetched_files)
+SELECT strftime(m, '%Y%m') AS yyyymm
+FROM as_of_day, generate_series(date_trunc('month', d - INTERVAL 60 DAY), d, INTERVAL 1 MONTH) AS t(m)
+"""
+
+FILE_MANIFEST_SQL = f"""
+WITH months AS ({LOOKBACK_MONTHS_SQL}),
+regions AS (SELECT DISTINCT region FROM fetched_files),
+base AS (SELECT min(regexp_extract(url, '^(.*)/[^/]*$', 1)) AS b FROM fetched_files)
+SELECT yyyymm, region, b || '/PRICE_AND_DEMAND_' || yyyymm || '_' || region || '.csv' AS url
+FROM months, regions, base
+"""

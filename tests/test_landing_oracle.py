@@ -9,6 +9,8 @@ from spotmarket.sources import landing_sql as sql
 from tests.oracle import assert_matches
 
 CASES = [
+    ("lookback_months", landing.lookback_months, sql.LOOKBACK_MONTHS_SQL),
+    ("file_manifest", landing.file_manifest, sql.FILE_MANIFEST_SQL),
     ("fetch_status", landing.fetch_status, sql.FETCH_STATUS_SQL),
     ("landed_csv_parse", landing.landed_csv_parse, sql.LANDED_CSV_PARSE_SQL),
     ("csv_quarantine", landing.csv_quarantine, sql.CSV_QUARANTINE_SQL),

@@ -163,3 +163,25 @@ def test_lookback_months(spark, as_of, days, months):
 def test_negative_lookback_is_rejected(spark):
     with pytest.raises(ValueError):
         bronze.lookback_months(spark, D(2024, 3, 1), -1)
+
+
+def test_gate_writes_fact_when_checks_pass_and_keeps_it_when_they_fail(spark, tmp_path):
+    from spotmarket.plans import build
+
+    out = str(tmp_path / "build")
+    report = {(r.table_name, r.column_name, r.check_name): r for r in build.checked_build(spark, golden_bronze(spark), out).collect()}
+    assert len(report) == 10 and all(r.status == "pass" for r in report.values())
+    written = sorted(map(tuple, spark.read.parquet(f"{out}/fct_energy_cost").collect()), key=str)
+    assert len(written) == 6
+    # Made up for the test: a row without a region makes the silver not-null check fail.
+    dirty = golden_bronze(spark).unionByName(
+        spark.createDataFrame(
+            [(None, "2024/01/30 12:00:00", 1.0, 1.0, "TRADE", "NSW1", "u", "2024-02-15T00:00:00.000000", "202401")],
+            golden_bronze(spark).schema,
+        )
+    )
+    second = {(r.table_name, r.column_name, r.check_name): r for r in build.checked_build(spark, dirty, out).collect()}
+    assert second[("silver", "region_id", "not_null")].status == "fail"
+    assert [r.status for k, r in second.items() if k[0] == "fact"] == ["skipped"] * 3
+    assert all(r.failures is None for k, r in second.items() if k[0] == "fact")
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/fct_energy_cost").collect()), key=str) == written

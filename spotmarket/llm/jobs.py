@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spotmarket.llm import packing, sharding, token_files
+from spotmarket.llm import packing, sharding, shingle_join, token_files
 from spotmarket.llm.batches import bound_batches
 from spotmarket.session import work_root
 
@@ -46,3 +46,8 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     files = token_files.new_folder(work_root(spark))
     token_files.write_shards(docs, files, _tokenizer("byte_bpe_50k.json"))
     return token_files.read_documents(docs, files)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return shingle_join.near_duplicates(_table(spark, folder, "documents"))

@@ -151,16 +151,21 @@ def _candidates(classes: DataFrame, shared: DataFrame, percent: int) -> DataFram
 
 
 def _neighbours(groups: DataFrame, percent: int) -> DataFrame:
-    """Sets of groups that share a prefix shingle and whose sizes are close: ``link``, ``node``.
+    """Edges (``link``, ``node``) that connect groups with a common prefix shingle and close sizes.
 
     Groups with a shingle are put in order of size; where the next size is
-    too far above, no group beyond links with one before.
+    too far above, no group beyond links with one before. The groups up to
+    there are each tied to their first. Similar documents have many
+    shingles in common and give the same few edges for all of them.
     """
     by_size = Window.partitionBy("token").orderBy("n_shingles", "node")
-    apart = F.col("n_shingles") * percent > 100 * F.lag("n_shingles").over(by_size)
+    below = F.lag("n_shingles").over(by_size)
+    starts = below.isNull() | (F.col("n_shingles") * percent > 100 * below)
     postings = groups.select(F.explode("prefix").alias("token"), "n_shingles", "node")
-    runs = postings.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0))).withColumn("run", F.sum("apart").over(by_size))
-    return runs.select(F.xxhash64("token", "run").alias("link"), "node")
+    started = postings.withColumn("start", F.when(starts, F.col("node")))
+    tied = started.select("node", F.last("start", ignorenulls=True).over(by_size).alias("first"))
+    edges = tied.filter("first != node").distinct()
+    return edges.select(F.xxhash64("first", "node").alias("link"), F.explode(F.array("first", "node")).alias("node"))
 
 
 def _verified(percent: int):
@@ -204,7 +209,7 @@ def _links(candidates: DataFrame, percent: int) -> DataFrame:
     grouped = candidates.withColumn("node", F.xxhash64("prefix", "n_shingles"))
     groups = grouped.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"))
     near = components(saved(_neighbours(groups, percent), "neighbours"))
-    members = grouped.select("class", "n_shingles", "tokens", "node").join(near, "node")
+    members = grouped.select("class", "n_shingles", "tokens", "node").join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / CLASSES_PER_BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).filter("n > 1")
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
     paired = members.join(blocks, "component").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -7,10 +7,10 @@ whatever the longest documents are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_BATCH = 2000
 BYTES_PER_BATCH = 8 << 20
@@ -43,3 +43,13 @@ def with_columns(batch: pa.RecordBatch, added: dict[str, pa.Array]) -> pa.Record
 def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches that hold rows."""
     return (batch for batch in batches if batch.num_rows)
+
+
+def filter_texts(docs: DataFrame, text: str, keep: Callable[[str], bool]) -> DataFrame:
+    """The rows whose text passes the test, all columns as they are; a null text is tested as the empty one."""
+
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in flat(batches):
+            yield batch.filter(pa.array([keep(content) for content in texts(batch, text)], pa.bool_()))
+
+    return docs.mapInArrow(passed, docs.schema)

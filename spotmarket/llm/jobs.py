@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spotmarket.llm import packing, sharding, shingle_join, token_files
+from spotmarket.llm import html_text, inner_products, packing, personal_data, quality_rules, sharding, shingle_join, token_files, unigram, weak_labels
 from spotmarket.llm.batches import bound_batches
 from spotmarket.session import work_root
 
@@ -34,8 +35,6 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, with as many documents in each of 24 shards."""
-    from pyspark.sql import functions as F
-
     dealt = sharding.shard_documents(_table(spark, folder, "documents"), SHARDS)
     return dealt.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
 
@@ -51,3 +50,36 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
     return shingle_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def weak_label_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality verdict on every document by a classifier trained without labels."""
+    docs = _table(spark, folder, "documents")
+    return weak_labels.classify(docs, weak_labels.fit_weak_labels(docs))
+
+
+def unigram_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them."""
+    return unigram.encode_documents(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers in every document."""
+    docs = _table(spark, folder, "documents")
+    return personal_data.find_personal_data(docs, personal_data.train_tagger(docs))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict for every document by fixed rules and a model of labelled documents."""
+    docs = _table(spark, folder, "documents")
+    return quality_rules.judge(docs, quality_rules.fit_quality(docs, _table(spark, folder, "labels")))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Article text of every web page."""
+    return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the highest inner product with every fiftieth one."""
+    return inner_products.top_products(_table(spark, folder, "embeddings"), F.col("key") % 50 == 0)

@@ -14,10 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotmarket.llm.batches import flat, texts
+from spotmarket.llm.batches import filter_texts, flat, texts
 from spotmarket.llm.hashing import word_hashes
 from spotmarket.llm.linear import Model, first_by_hash, fit_on, score
-from spotmarket.llm.measures import measure
+from spotmarket.llm.measures import Measures, measure
 
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -33,6 +33,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     return fit_on(docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(chosen, "key"))
 
 
+def verdict(text: str, model: Model) -> tuple[Measures, bool, float, bool]:
+    """Counts of a text, whether it fails the fixed rules, its probability of being good, and whether it stays."""
+    encoded = text.encode("utf-8", "surrogatepass")
+    hashes = word_hashes(encoded)
+    found = measure(text, encoded, hashes)
+    failed = found.n_words < FEWEST_WORDS or 100 * found.n_repeat_words > MOST_REPEATED_PERCENT * found.n_words
+    good = score(model, encoded, hashes)
+    return found, failed, good, not failed and good >= LEAST_PROBABILITY
+
+
+def keep_good(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """The documents that stay, with all their columns."""
+    return filter_texts(docs, text, lambda content: verdict(content, model)[3])
+
+
 def judge(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Counts and verdicts for every document: key, ``COUNTS``, ``base_failed``, ``probability`` and ``kept``.
 
@@ -42,16 +57,8 @@ def judge(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat(batches):
-            counts, failed, good = [], [], []
-            for content in texts(batch, "text"):
-                encoded = content.encode("utf-8", "surrogatepass")
-                hashes = word_hashes(encoded)
-                found = measure(content, encoded, hashes)
-                counts.append([getattr(found, name) for name in COUNTS])
-                failed.append(found.n_words < FEWEST_WORDS or 100 * found.n_repeat_words > MOST_REPEATED_PERCENT * found.n_words)
-                good.append(score(model, encoded, hashes))
-            kept = [not bad and p >= LEAST_PROBABILITY for bad, p in zip(failed, good, strict=True)]
-            columns = [pa.array(x, pa.int64()) for x in zip(*counts, strict=True)]
+            found, failed, good, kept = zip(*(verdict(content, model) for content in texts(batch, "text")), strict=True)
+            columns = [pa.array(x, pa.int64()) for x in zip(*([getattr(y, name) for name in COUNTS] for y in found), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns, pa.array(failed), pa.array(good), pa.array(kept)], names=["key", *COUNTS, "base_failed", "probability", "kept"])
 
     kind = docs.schema[key].dataType.simpleString()

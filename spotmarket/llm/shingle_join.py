@@ -239,3 +239,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     return full.unionByName(sets.filter("n_shingles = 0").select(F.col("doc").alias(key), "n_shingles", F.col("doc").alias("component_id")))
 
 
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
+    """Keep one document of each group, the one with the smallest key.
+
+    Rows that share a key are one document and stay or go together.
+    """
+    found = near_duplicates(docs, key, text, percent)
+    gone = found.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone")).distinct()
+    return docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotmarket.llm.batches import flat, texts
+from spotmarket.llm.batches import filter_texts, flat, texts
 from spotmarket.llm.linear import Model, first_by_hash, fit_on, score
 from spotmarket.llm.measures import Measures, measure
 
@@ -118,6 +118,11 @@ def fit_weak_labels(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return fit_on(chosen.join(some, "key").select("key", "text").mapInArrow(label, f"key {kind}, text string, wanted double"))
 
 
+def keep_good(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """The documents that the model takes for good, with all their columns."""
+    return filter_texts(docs, text, lambda content: score(model, content.encode("utf-8", "surrogatepass")) >= LEAST_PROBABILITY)
+
+
 def classify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Probability of being good and verdict for every document: key, ``probability``, ``kept``.
 

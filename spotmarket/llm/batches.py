@@ -1,7 +1,7 @@
 """Running Python over Arrow batches of a table of texts.
 
 Texts run from a few bytes to megabytes, so batches are bounded by bytes as
-well as by rows; a task then holds a few megabytes of text at a time
+well as by rows; a task then holds some two megabytes of text at a time
 whatever the longest documents are.
 """
 
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_BATCH = 2000
-BYTES_PER_BATCH = 8 << 20
+BYTES_PER_BATCH = 2 << 20
 
 
 def bound_batches(spark: SparkSession) -> SparkSession:

@@ -31,7 +31,7 @@ from spotmarket.llm.components import components, saved
 from spotmarket.llm.hashing import shingle_set, spread
 
 WIDTH = 5
-SHINGLES_PER_BLOCK = 2_000_000
+SHINGLES_PER_BLOCK = 700_000
 CLASSES_PER_BLOCK = 512
 #: A shingle's token: how many classes have it in the upper bits, up to this, and 48 bits of its hash below.
 MOST_COUNTED = 32_767

@@ -15,7 +15,7 @@ from itertools import islice
 import numpy as np
 
 END_ID = 0
-MOST_KEPT = 350_000
+MOST_KEPT = 600_000
 LONGEST_KEPT = 40
 
 _TWO_SPACES = re.compile(r"\s\s")

@@ -216,7 +216,7 @@ def monthly_cost_change(silver: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -
     prev = F.lag("cost").over(Window.partitionBy("region_id").orderBy("settlement_month"))
     with_prev = months.withColumn("prev", prev)
     change = F.col("cost") - F.col("prev")
-    pct = F.when(F.col("prev") != 0, change * F.lit(100) / F.abs(F.col("prev")))
+    pct = exact_ratio(change * F.lit(100), F.abs(F.col("prev")))
     return with_prev.select(
         "region_id",
         "settlement_month",

@@ -265,13 +265,13 @@ FROM r GROUP BY region_id, run
 INTERVAL_GAPS_SQL = f"""
 {_SILVER},
 p AS (SELECT DISTINCT region_id, epoch_us(settlement_ts) AS t FROM ks),
-b AS (SELECT *, min(t) OVER (PARTITION BY region_id) AS t0, max(t) OVER (PARTITION BY region_id) AS t1 FROM p),
-g AS (SELECT * FROM b WHERE (t - t0) % 300000000 = 0),
-n AS (
-    SELECT *, coalesce(lead(t) OVER (PARTITION BY region_id ORDER BY t),
-                       t0 + ((t1 - t0) // 300000000) * 300000000 + 300000000) AS nt
-    FROM g
-)
+b AS (SELECT region_id, min(t) AS t0, max(t) AS t1 FROM p GROUP BY region_id),
+g AS (
+    SELECT region_id, t FROM p WHERE t % 300000000 = 0
+    UNION ALL SELECT region_id, (t0 + 299999999) // 300000000 * 300000000 - 300000000 FROM b
+    UNION ALL SELECT region_id, t1 // 300000000 * 300000000 + 300000000 FROM b
+),
+n AS (SELECT *, lead(t) OVER (PARTITION BY region_id ORDER BY t) AS nt FROM g)
 SELECT region_id, make_timestamp(t + 300000000) AS gap_start, make_timestamp(nt - 300000000) AS gap_end,
     CAST((nt - t) // 300000000 - 1 AS BIGINT) AS missing_intervals
 FROM n WHERE nt - t > 300000000

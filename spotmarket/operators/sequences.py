@@ -53,22 +53,21 @@ def spike_episodes(intervals: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) ->
 def interval_gaps(silver: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Runs of missing interval steps between each region's first and last interval.
 
-    Steps run from the region's least timestamp in whole intervals.
-    Timestamps off that grid count as present but fill no step.
-    Distinct timestamps are taken first (an aggregate), so the window
-    sees one row per present time.
+    Steps stand on the grid that starts at midnight. Timestamps off that
+    grid bound a region's range but fill no step. Distinct timestamps are
+    taken first (an aggregate), so the window sees one row per present
+    time, and one for the steps just outside the range.
     """
     step_us = cfg.interval_minutes * MICROS_PER_MINUTE
+    step = F.lit(step_us)
     present = keyed_silver(silver).select("region_id", "settlement_ts").distinct()
-    region_w = Window.partitionBy("region_id")
-    with_bounds = present.withColumn("t", micros_since_epoch(F.col("settlement_ts"))).withColumns(
-        {"t0": F.min("t").over(region_w), "t1": F.max("t").over(region_w)}
-    )
-    on_grid = with_bounds.where(F.pmod(F.col("t") - F.col("t0"), F.lit(step_us)) == 0)
-    nxt = F.lead("t").over(Window.partitionBy("region_id").orderBy("t"))
-    # The last on-grid time is followed by the last step not after t1.
-    last_step = F.col("t0") + F.floor((F.col("t1") - F.col("t0")) / F.lit(step_us)) * F.lit(step_us)
-    following = on_grid.withColumn("next_t", F.coalesce(nxt, last_step + F.lit(step_us)))
+    times = present.select("region_id", micros_since_epoch(F.col("settlement_ts")).alias("t"))
+    ends = times.groupBy("region_id").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
+    before = -F.floor(-F.col("t0") / step) * step - step
+    after = F.floor(F.col("t1") / step) * step + step
+    outside = ends.select("region_id", F.explode(F.array(before, after)).alias("t"))
+    steps = times.where(F.pmod(F.col("t"), step) == 0).unionByName(outside)
+    following = steps.withColumn("next_t", F.lead("t").over(Window.partitionBy("region_id").orderBy("t")))
     gaps = following.where(F.col("next_t") - F.col("t") > F.lit(step_us))
     return gaps.select(
         "region_id",

@@ -90,7 +90,7 @@ def stored_silver(versions: DataFrame) -> DataFrame:
 
 def load_versions(spark: SparkSession, bronze: DataFrame, path: str) -> None:
     """Write the initial version table from a bronze frame."""
-    interval_versions(bronze).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    interval_versions(bronze).hint("rebalance", DATE).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         DATE
     ).parquet(path)
 
@@ -179,12 +179,12 @@ def store_silver_rows(spark: SparkSession, silver_rows: DataFrame, path: str, ap
     from its lineage.
     """
     if not append:
-        silver_rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(DATE).parquet(path)
+        silver_rows.hint("rebalance", DATE).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(DATE).parquet(path)
         return []
     rows = silver_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = partitioned.distinct_dates(rows, DATE)
-        rows.write.mode("append").partitionBy(DATE).parquet(path)
+        rows.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(path)
     finally:
         rows.unpersist()
     return days
@@ -208,7 +208,7 @@ def daily_cost_fact_incremental(spark: SparkSession, folder: str, cutoff: str =
 
     before = silver.to_silver(bronze.where(landed < cut))
     store_silver_rows(spark, before, silver_path, append=False)
-    fact.daily_cost_fact(before).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    fact.daily_cost_fact(before).hint("rebalance", DATE).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         DATE
     ).parquet(fact_path)
 

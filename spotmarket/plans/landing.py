@@ -151,17 +151,17 @@ def remote_ingest(
 ) -> DataFrame:
     """Fetch each region's file of each month from ``base_url`` and land them into bronze.
 
-    The attempts are appended to ``fetch_log_path`` first (each file is
-    downloaded once, and a rerun reads the recorded bodies rather than
-    fetching again); landing then reads this run's attempts from the
-    log.  Returns the run's fetch status per file.
+    The attempts are appended to ``fetch_log_path`` first, under ids that no
+    earlier run used, so each file is downloaded once a run; landing then
+    reads this run's attempts from the log.  Returns the run's fetch status per file.
     """
     from spotmarket.sources import remote
 
     manifest = bronze.file_manifest(spark, months, regions, base_url)
     first_id = 0
     if partitioned_path_exists(spark, fetch_log_path):
-        first_id = (spark.read.parquet(fetch_log_path).agg(F.max("fetch_id")).first()[0] or -1) + 1
+        newest = spark.read.parquet(fetch_log_path).agg(F.max("fetch_id")).first()[0]
+        first_id = 0 if newest is None else newest + 1
     remote.fetch_manifest(manifest, timeout=timeout, first_fetch_id=first_id).write.mode("append").parquet(
         fetch_log_path
     )

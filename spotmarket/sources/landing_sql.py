@@ -121,7 +121,7 @@ WITH {LINES_CTE}, {_landed_cte(2)}
 SELECT * FROM landed
 UNION ALL
 SELECT * FROM price_demand
-WHERE (source_month, region_id) NOT IN (SELECT (source_month, region_id) FROM landed)
+WHERE (source_month, region_id) NOT IN (SELECT (yyyymm, region) FROM chosen)
 """
 
 LANDING_TO_FACT_SQL = f"""

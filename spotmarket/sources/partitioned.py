@@ -39,7 +39,8 @@ def remove_own_staging(spark: SparkSession, path: str) -> None:
 def in_dates(col: str, dates: list[dt.date | None]) -> Column:
     """Rows whose ``col`` is one of ``dates``; a None entry selects the null partition."""
     known = [d for d in dates if d is not None]
-    cond = F.col(col).isin(known) if known else F.lit(False)
+    # isin is null for a null date; callers also negate the condition.
+    cond = F.coalesce(F.col(col).isin(known), F.lit(False)) if known else F.lit(False)
     return cond | F.col(col).isNull() if None in dates else cond
 
 
@@ -69,9 +70,10 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     rows.write.mode("overwrite").parquet(staging)
     try:
-        # No repartition by date: one busy day would then be written by one task.
+        # Rebalancing gathers small days into few files and splits busy ones over tasks.
         (
             spark.read.parquet(staging)
+            .hint("rebalance", date_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", 5_000_000)

@@ -6,8 +6,8 @@ checkpoint, so a stopped job restarts where it left off.
 
 Sinks are exactly-once in one of two ways:
 
-* the native file sink (commit log under the sink folder), for the
-  deduplicated message landing;
+* appends of what the table does not hold yet, for the landed messages
+  and the alerts;
 * ``foreachBatch`` merges that are idempotent: each micro-batch is
   folded into date-partitioned tables by reading only the days it
   touches and swapping them in (see :mod:`spotmarket.sources.partitioned`),
@@ -107,6 +107,8 @@ LATE_SCHEMA = StructType(
     ]
 )
 PROGRESS_SCHEMA = StructType([StructField("published_at", TimestampType())])
+PUBLISHED_DATE = "published_date"
+SINK_SCHEMA = StructType(FEED_SCHEMA.fields + [StructField(PUBLISHED_DATE, DateType())])
 KEY = ["region_id", "settlement_ts"]
 MICROS = 1_000_000
 
@@ -129,20 +131,29 @@ def _with_date(df: DataFrame) -> DataFrame:
 # ---- exactly-once landing of the messages -------------------------------
 
 
-def message_sink(feed: DataFrame, sink_path: str, checkpoint: str, redelivery_horizon: str = "1 hour") -> DataStreamWriter:
-    """Land every message once: repeated deliveries of a ``msg_id`` are dropped.
+def _append_messages(batch: DataFrame, sink_path: str) -> None:
+    """Append the messages of a batch that the sink does not hold yet."""
+    fresh = batch.select(*FEED_COLUMNS).dropDuplicates(["msg_id"]).withColumn(PUBLISHED_DATE, F.to_date("published_at"))
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = partitioned.distinct_dates(fresh, PUBLISHED_DATE)
+        held = partitioned.read_dates(batch.sparkSession, sink_path, PUBLISHED_DATE, days, SINK_SCHEMA) if days else None
+        new = fresh if held is None else fresh.join(held.select("msg_id"), "msg_id", "left_anti").select(*fresh.columns)
+        new.write.mode("append").partitionBy(PUBLISHED_DATE).parquet(sink_path)
+    finally:
+        fresh.unpersist()
+
 
-    The feed is in publication order and a redelivery repeats the whole
-    row, so a watermark on ``published_at`` bounds the deduplication
-    state: a copy older than the watermark can only be a repeat.
+def message_sink(feed: DataFrame, sink_path: str, checkpoint: str) -> DataStreamWriter:
+    """Land every message once, however late it first arrives.
+
+    A redelivery repeats the whole row, so a copy of a message can only be
+    on the same day of publication: each batch is compared with the stored
+    messages of its days. A batch that runs again after a stop finds its
+    own messages there and adds none.
     """
-    deduped = feed.withWatermark("published_at", redelivery_horizon).dropDuplicatesWithinWatermark(["msg_id"])
-    return (
-        deduped.select(*FEED_COLUMNS)
-        .writeStream.format("parquet")
-        .option("path", sink_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    return feed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, _id: _append_messages(batch, sink_path)
     )
 
 
@@ -315,25 +326,24 @@ def _half_hour_batch(
     max_late = max_late_hours * 3600 * MICROS
     _merge_latest(_counted(batch, max_late, cfg), pending_path)
 
-    def newest_seen() -> int | None:
-        if not partitioned.path_exists(spark, progress_path):
-            return None
+    before = None
+    if partitioned.path_exists(spark, progress_path):
         progress = partitioned.read_table(spark, progress_path, PROGRESS_SCHEMA)
-        return progress.agg(F.max(F.unix_micros("published_at"))).first()[0]
-
-    before = newest_seen()
-    batch.agg(F.max("published_at").alias("published_at")).where(F.col("published_at").isNotNull()).write.mode(
-        "append"
-    ).parquet(progress_path)
+        before = progress.agg(F.max(F.unix_micros("published_at"))).first()[0]
+    newest = batch.agg(F.max("published_at").alias("published_at")).where(F.col("published_at").isNotNull())
+    here = newest.select(F.unix_micros("published_at")).first()
+    seen = max((x for x in (before, here and here[0]) if x is not None), default=None)
     # A window is final once every interval in it is more than max_late hours behind the feed.
     _emit_final_windows(
         spark,
         pending_path,
         out_path,
         _cut_micros(before, max_late_hours, cfg),
-        _cut_micros(newest_seen(), max_late_hours, cfg),
+        _cut_micros(seen, max_late_hours, cfg),
         minutes,
     )
+    # Progress comes last: a batch that runs again after a stop starts from the same cut.
+    newest.write.mode("append").parquet(progress_path)
 
 
 def half_hour_windows(

@@ -22,7 +22,7 @@ _ENDS_SENTENCE[list(b".!?")] = True
 
 
 class Measures(NamedTuple):
-    """``n_repeat_words`` counts words inside three-word windows that occur again in the text."""
+    """``n_repeat_words`` counts words inside three-word windows that occur again in the text, ``n_echoes`` words that follow themselves."""
 
     n_words: int
     word_chars: int
@@ -34,6 +34,7 @@ class Measures(NamedTuple):
     n_exclamations: int
     n_sentence_ends: int
     n_marked_words: int
+    n_echoes: int
 
 
 def repeated_lines(text: str) -> int:
@@ -73,4 +74,5 @@ def measure(text: str, encoded: bytes, hashes: np.ndarray | None = None) -> Meas
         n_exclamations=int((data == 33).sum()),
         n_sentence_ends=int(_ENDS_SENTENCE[last].sum()),
         n_marked_words=int(symbols[end - 1].sum()),
+        n_echoes=int((hashes[1:] == hashes[:-1]).sum()),
     )

@@ -27,7 +27,7 @@ ROUNDS = 100
 
 
 def _by_share(share: Callable[[Measures], float], good: float, bad: float) -> Callable[[Measures], int]:
-    """Vote good up to one share and bad from another on."""
+    """Vote good up to one share and bad from another on; good below zero never, as the lack of a flaw proves nothing."""
 
     def vote(x: Measures) -> int:
         value = share(x)
@@ -37,23 +37,23 @@ def _by_share(share: Callable[[Measures], float], good: float, bad: float) -> Ca
 
 
 def _sentences(x: Measures) -> int:
-    if x.n_words < 20:
+    """Prose ends a sentence now and then; words that follow themselves are no prose, whatever ends them."""
+    if x.n_words < 20 or x.n_echoes > 0.05 * x.n_words:
         return NOTHING
     return GOOD if 0.02 <= x.n_sentence_ends / x.n_words <= 0.4 else BAD
 
 
 def _word_length(x: Measures) -> int:
-    if not x.n_words:
-        return BAD
-    return GOOD if 3.5 <= x.word_chars / x.n_words <= 7 else BAD
+    return NOTHING if x.n_words and 3.5 <= x.word_chars / x.n_words <= 7 else BAD
 
 
 LABELLERS: dict[str, Callable[[Measures], int]] = {
-    "symbols": _by_share(lambda x: x.n_symbols / max(1, x.n_words), 0.01, 0.1),
-    "marked words": _by_share(lambda x: x.n_marked_words / max(1, x.n_words), 0.01, 0.2),
-    "capitals": _by_share(lambda x: x.n_upper / max(1, x.n_letters), 0.1, 0.4),
+    "symbols": _by_share(lambda x: x.n_symbols / max(1, x.n_words), -1, 0.1),
+    "marked words": _by_share(lambda x: x.n_marked_words / max(1, x.n_words), -1, 0.2),
+    "capitals": _by_share(lambda x: x.n_upper / max(1, x.n_letters), -1, 0.4),
     "exclamations": _by_share(lambda x: x.n_exclamations / max(1, x.n_words), -1, 0.2),
     "repetition": _by_share(lambda x: x.n_repeat_words / max(1, x.n_words), 0.1, 0.5),
+    "echoes": _by_share(lambda x: x.n_echoes / max(1, x.n_words), -1, 0.2),
     "repeated lines": _by_share(lambda x: x.n_dup_lines / max(1, x.n_words), -1, 0.02),
     "sentences": _sentences,
     "word length": _word_length,

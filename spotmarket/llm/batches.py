@@ -41,8 +41,11 @@ def with_columns(batch: pa.RecordBatch, added: dict[str, pa.Array]) -> pa.Record
 
 
 def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches that hold rows."""
-    return (batch for batch in batches if batch.num_rows)
+    """The batches that hold rows; a worker gives back what it no longer needs after the last one."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch
+    pa.default_memory_pool().release_unused()
 
 
 def filter_texts(docs: DataFrame, text: str, keep: Callable[[str], bool]) -> DataFrame:

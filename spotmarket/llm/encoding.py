@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from itertools import islice
 
 import numpy as np
 
 END_ID = 0
-MOST_KEPT = 600_000
+MOST_KEPT = 500_000
 LONGEST_KEPT = 40
 
 _TWO_SPACES = re.compile(r"\s\s")
@@ -50,9 +51,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._dtype = np.dtype(dtype)
+        self._code = np.dtype(dtype).char
         self._ids: dict[str | tuple[str], bytes] = {}
-        self.end = np.array([END_ID], self._dtype).tobytes()
+        self.end = array(self._code, [END_ID]).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text with the end id behind them."""
@@ -68,7 +69,7 @@ class TextEncoder:
             some = unseen[start : start + 1000]
             encoded = self._tokenizer.encode_batch_fast([_written(word) for word in some], add_special_tokens=False)
             for word, encoding in zip(some, encoded, strict=True):
-                known[word] = np.array(encoding.ids, self._dtype).tobytes()
+                known[word] = array(self._code, encoding.ids).tobytes()
         out = [b"".join(map(known.__getitem__, words)) + self.end for words in cut]
         self._forget(unseen)
         return out

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -95,18 +95,22 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], wanted: np.ndarray) -> Mo
     return Model(weights.astype(np.float32), bias, float(max(slope[0], 0.0)), offset)
 
 
-def fit_on(labelled: DataFrame) -> Model:
+def fit_on(labelled: DataFrame, label: Callable[[str], float] | None = None) -> Model:
     """Fit on rows (``key``, ``text``, ``wanted``), at most ``MOST_FITTED`` of them, in one task.
 
+    With ``label`` given, it says what is wanted of each text, not the column.
+
     The n-grams are counted where the texts are; only the model reaches the
     driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat(batches):
-            found = [shares(text.encode("utf-8", "surrogatepass")) for text in texts(batch, "text")]
+            contents = texts(batch, "text")
+            found = [shares(text.encode("utf-8", "surrogatepass")) for text in contents]
+            wanted = pa.array([label(text) for text in contents], pa.float64()) if label else batch.column(2)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([b.tobytes() for b, _ in found], pa.binary()), pa.array([v.tobytes() for _, v in found], pa.binary())],
+                [batch.column(0), wanted, pa.array([b.tobytes() for b, _ in found], pa.binary()), pa.array([v.tobytes() for _, v in found], pa.binary())],
                 names=["key", "wanted", "buckets", "values"],
             )
 

@@ -108,14 +108,8 @@ def fit_weak_labels(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     good, _ = estimate(patterns, np.array([row["count"] for row in counted], np.float64))
     posterior = dict(zip(patterns.tolist(), good.tolist(), strict=True))
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in flat(batches):
-            wanted = [posterior.get(votes(x), 0.5) for x in texts(batch, "text")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(wanted, pa.float64())], names=["key", "text", "wanted"])
-
     some = F.broadcast(first_by_hash(chosen.select("key").filter("key IS NOT NULL").distinct()))
-    kind = docs.schema[key].dataType.simpleString()
-    return fit_on(chosen.join(some, "key").select("key", "text").mapInArrow(label, f"key {kind}, text string, wanted double"))
+    return fit_on(chosen.join(some, "key").withColumn("wanted", F.lit(None)), lambda content: posterior.get(votes(content), 0.5))
 
 
 def keep_good(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ from itertools import islice
 import numpy as np
 
 END_ID = 0
-MOST_KEPT = 500_000
+MOST_KEPT = 1_000_000
 LONGEST_KEPT = 40
 
 _TWO_SPACES = re.compile(r"\s\s")
@@ -58,10 +58,12 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text with the end id behind them."""
         known = self._ids
-        cut = [stretches(text) for text in texts]
+        cut = []
         new: dict[str | tuple[str], None] = {}
-        for words in cut:
+        for text in texts:
+            words = stretches(text)
             found = list(map(known.get, words))
+            cut.append((words, found))
             if None in found:
                 new.update((word, None) for word, ids in zip(words, found, strict=True) if ids is None)
         unseen = list(new)
@@ -70,7 +72,7 @@ class TextEncoder:
             encoded = self._tokenizer.encode_batch_fast([_written(word) for word in some], add_special_tokens=False)
             for word, encoding in zip(some, encoded, strict=True):
                 known[word] = array(self._code, encoding.ids).tobytes()
-        out = [b"".join(map(known.__getitem__, words)) + self.end for words in cut]
+        out = [b"".join([known[word] if ids is None else ids for word, ids in zip(words, found, strict=True)]) + self.end for words, found in cut]
         self._forget(unseen)
         return out
 

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotmarket.llm.batches import flat, texts
-from spotmarket.llm.encoding import LONGEST_KEPT, MOST_KEPT, stretches
+from spotmarket.llm.encoding import LONGEST_KEPT, stretches
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
+MOST_KEPT = 500_000
 
 
 class Vocabulary(NamedTuple):

@@ -22,7 +22,7 @@ from pyspark.sql.window import Window
 from spotmarket.llm.components import saved
 
 QUERIES_PER_BLOCK = 4096
-VECTORS_PER_BLOCK = 65_536
+VECTORS_PER_BLOCK = 16_384
 #: The longest vectors, and as many by hash, that every task holds: first scores to beat, and the rotation.
 LONGEST = 1024
 STEP = 1024

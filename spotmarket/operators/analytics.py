@@ -26,6 +26,7 @@ from spotmarket.functions.numeric import (
 )
 from spotmarket.functions.timegrid import floor_to_minutes
 from spotmarket.operators.fact import daily_cost_fact
+from spotmarket.operators.dimension import fact_with_region
 from spotmarket.operators.silver import keyed_silver, label_intervals
 
 
@@ -241,15 +242,23 @@ def monthly_cost_rank(silver: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) ->
     )
 
 
+def region_cost_share(silver: DataFrame, regions: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each region's share of its month's market cost, with the name of regions that the dimension holds."""
+    named = fact_with_region(monthly_cost_rank(silver, cfg), regions)
+    return named.select("settlement_month", "region_id", "region_name", "cost_aud", "share_pct")
+
+
 def cost_rollup(silver: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cost and intervals by region, month and band, with rollup subtotals and a grand total.
 
     ``level`` is the number of grouping columns that are set (3 down to 0).
     """
-    keyed = keyed_silver(silver)
-    rolled = keyed.rollup("region_id", "settlement_month", "time_of_use_band").agg(
-        _cost_sum().alias("pd"),
-        F.count(F.lit(1)).alias("intervals"),
+    keys = ["region_id", "settlement_month", "time_of_use_band"]
+    # Subtotals are sums of the finest groups, so only these few rows are expanded for the rollup.
+    finest = keyed_silver(silver).groupBy(*keys).agg(_cost_sum().alias("pd"), F.count(F.lit(1)).alias("n"))
+    rolled = finest.rollup(*keys).agg(
+        F.sum("pd").alias("pd"),
+        F.sum("n").alias("intervals"),
         F.grouping_id().alias("gid"),
     )
     level = F.lit(3) - (

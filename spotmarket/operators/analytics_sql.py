@@ -165,6 +165,15 @@ SELECT settlement_month, region_id, CAST(cost AS DOUBLE) AS cost_aud,
 FROM m
 """
 
+REGION_COST_SHARE_SQL = f"""
+WITH ranked AS ({MONTHLY_COST_RANK_SQL})
+SELECT settlement_month, region_id,
+    CASE region_id WHEN 'NSW1' THEN 'New South Wales' WHEN 'VIC1' THEN 'Victoria' WHEN 'QLD1' THEN 'Queensland'
+        WHEN 'SA1' THEN 'South Australia' WHEN 'TAS1' THEN 'Tasmania' END AS region_name,
+    cost_aud, share_pct
+FROM ranked
+"""
+
 COST_ROLLUP_SQL = f"""
 {_SILVER}
 SELECT CAST(3 - (grouping(region_id) + grouping(settlement_month) + grouping(time_of_use_band)) AS INTEGER) AS level,

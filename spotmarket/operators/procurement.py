@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotmarket.config import TIME_OF_USE_BANDS
@@ -83,6 +83,59 @@ def portfolio_cost(silver: DataFrame, plans: DataFrame, as_of: dt.date, days: in
     )
 
 
+def cost_at_risk(intervals: DataFrame, plans: DataFrame) -> DataFrame:
+    """Spread of each portfolio's total planned cost over all days' demand-weighted prices.
+
+    Regions of plans are compared in upper case without surrounding spaces.
+    A plan whose region and band never had a price counts as unpriced and
+    adds nothing; a day counts if it has a price for every other plan of
+    the portfolio. Prices are a row for each region and band, holding its days.
+    """
+    daily = intervals.groupBy("region_id", "time_of_use_band", "settlement_date").agg(
+        F.sum(exact_price("rrp_aud_mwh") * exact_demand("total_demand_mw")).alias("pd"),
+        F.sum(exact_demand("total_demand_mw")).alias("d"),
+    )
+    priced_days = daily.where(F.col("d") != 0).select(
+        "region_id", "time_of_use_band", F.struct("settlement_date", exact_ratio(F.col("pd"), F.col("d")).alias("price")).alias("day")
+    )
+    prices = priced_days.groupBy("region_id", "time_of_use_band").agg(F.collect_list("day").alias("days"))
+    current = current_plans(plans.withColumn("region_id", F.upper(F.trim("region_id"))))
+    of_portfolio = Window.partitionBy("portfolio")
+    held = current.join(prices, ["region_id", "time_of_use_band"], "left").select(
+        "portfolio",
+        "load_mwh",
+        "days",
+        F.count("days").over(of_portfolio).alias("priced_plans"),
+        F.count_if(F.col("days").isNull()).over(of_portfolio).alias("unpriced_plans"),
+    )
+    portfolio = ["portfolio", "priced_plans", "unpriced_plans"]
+    costs = (
+        held.select(*portfolio, "load_mwh", F.explode_outer("days").alias("day"))
+        .groupBy(*portfolio, "day.settlement_date")
+        .agg(F.sum(exact_product(F.col("load_mwh"), F.col("day.price"))).alias("cost"), F.count("day").alias("plans"))
+        .withColumn("cost", F.when(F.col("settlement_date").isNotNull() & (F.col("plans") == F.col("priced_plans")), F.col("cost")))
+    )
+    # The greatest cost, on its earliest day.
+    worst = F.max(F.when(F.col("cost").isNotNull(), F.struct("cost", (-F.unix_date("settlement_date")).alias("day"))))
+    cost = F.col("cost").cast("double")
+    spread = costs.groupBy(*portfolio).agg(
+        F.count("cost").alias("days"),
+        F.avg(cost).alias("mean_cost_aud"),
+        F.percentile(cost, 0.5).alias("median_cost_aud"),
+        F.percentile(cost, 0.95).alias("p95_cost_aud"),
+        worst.alias("worst"),
+    )
+    return spread.select(
+        *portfolio,
+        "days",
+        "mean_cost_aud",
+        "median_cost_aud",
+        "p95_cost_aud",
+        F.col("worst.cost").cast("double").alias("worst_cost_aud"),
+        F.date_from_unix_date(-F.col("worst.day")).alias("worst_date"),
+    )
+
+
 def plan_validation(plans: DataFrame, bronze: DataFrame) -> DataFrame:
     """Plan rows that cannot be priced, with the first failing reason.
 

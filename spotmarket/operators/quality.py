@@ -59,14 +59,9 @@ DEFAULT_CHECKS = DIMENSION_CHECKS + SILVER_CHECKS + FACT_CHECKS
 
 
 def not_null_violations(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """One row per (row, checked column) where the column is null."""
-    parts = [
-        df.where(F.col(c).isNull()).select(F.lit(c).alias("column_name"), *keep) for c in columns
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """One row per (row, checked column) where the column is null, in one pass over the rows."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
+    return df.select(missing.alias("missing"), *keep).select(F.explode("missing").alias("column_name"), *keep)
 
 
 def accepted_values_violations(df: DataFrame, accepted: dict[str, tuple[str, ...]]) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotmarket.operators import analytics, approximate, audit, fact, models, procurement, sequences, silver
+from spotmarket.operators import analytics, approximate, audit, dimension, fact, models, procurement, sequences, silver
 from spotmarket.plans.core import silver_frame
 from spotmarket.session import new_work_dir
 from spotmarket.sources import tables
@@ -95,6 +95,11 @@ def monthly_cost_rank(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.monthly_cost_rank(silver_frame(spark, folder))
 
 
+def region_cost_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's share of its month's market cost, with the region's name."""
+    return analytics.region_cost_share(silver_frame(spark, folder), dimension.region_dimension(spark))
+
+
 def cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Market cost and intervals by region, month and band, with subtotals and a grand total."""
     return analytics.cost_rollup(silver_frame(spark, folder))

@@ -106,6 +106,14 @@ def incremental_refresh(
     return bronze.read_bronze(spark, path)
 
 
+def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the landed table as bronze, compact it to each file's newest landing and read it back."""
+    root = new_work_dir(spark, "compaction")
+    bronze.write_bronze(tables.price_demand(spark, folder), f"{root}/bronze", replace_all=True)
+    bronze.compact(spark, f"{root}/bronze", f"{root}/kept")
+    return bronze.read_bronze(spark, f"{root}/bronze")
+
+
 def landing_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Land the current version of every fetched file, type it and build the daily cost fact."""
     attempts = tables.fetched_files(spark, folder)

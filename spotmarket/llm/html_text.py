@@ -5,7 +5,8 @@ recur from page to page. Every element that could be such a part is hashed
 with all it holds, Spark counts each hash per host, and elements that recur
 on many pages with different articles are deleted. Elements whose kind or
 name says that they are no article text go as well, which also covers hosts
-with few pages. If a page marks its article, only that is read.
+with few pages. An element around an article or around nearly all text is no
+aside, whatever its name. If a page marks its article, only that is read.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from spotmarket.llm.batches import column, flat, texts
 
 #: An element goes if it stands on this many pages of a host that differ in their articles.
 FEWEST_PAGES = 5
+#: An element named like an aside is a wrapper of the article if it holds this many times the text found without it.
+WRAPPER_TIMES = 10
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -42,18 +45,26 @@ _ASIDE = re.compile(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr del".split())
 NO_TEXT = frozenset("nav footer aside form button dialog menu head".split())
+NEVER_WRAPS = NO_TEXT - {"form"} | {"header"}
+IN_HEAD = frozenset("base link meta".split())
 CLOSED_BY_NEXT = {"p": frozenset({"p"}), "li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}), "dd": frozenset({"dt", "dd", "p"}), "tr": frozenset({"tr", "td", "th"}), "td": frozenset({"td", "th"}), "th": frozenset({"td", "th"})}
 ARTICLE = frozenset({"article", "main"})
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr td th figcaption html body".split())
 
 
 class Element(NamedTuple):
-    """An open element: its tag, where it starts, whether its text is dropped, whether it is in the article."""
+    """An open element: its tag, where it starts, whether its text is dropped, whether it is in the article.
+
+    ``aside`` says whether it is dropped for its own tag or name, ``skipped``
+    how much text had been dropped before it.
+    """
 
     tag: str
     start: int
     dropped: bool
     in_article: bool
+    aside: bool
+    skipped: int
 
 
 class Page(NamedTuple):
@@ -64,6 +75,8 @@ class Page(NamedTuple):
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in ARTICLE:
+        return False
     if tag in NO_TEXT or (tag == "header" and not in_article):
         return True
     return tag not in ("html", "body") and any(_ASIDE.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
@@ -73,13 +86,20 @@ def _hash(html: str) -> int:
     return int.from_bytes(blake2b(html.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
-def read_page(html: str, deleted: frozenset[int] = frozenset()) -> Page:
-    """Split a page into blocks, leaving out asides and elements with a deleted hash."""
+def _read(html: str, deleted: frozenset[int], wrappers: frozenset[int]) -> tuple[Page, set[int], dict[int, int]]:
+    """Read a page, taking no element that starts at one of ``wrappers`` for an aside.
+
+    Also gives where asides around articles start, and the length of text in
+    those that could be wrappers of the article's text.
+    """
     open_elements: list[Element] = []
     blocks: list[tuple[bool, str, int]] = []
     words: list[str] = []
     parts: list[int] = []
+    around: set[int] = set()
+    asides: dict[bool, dict[int, int]] = {False: {}, True: {}}
     last_article = -1
+    skipped = 0
     at = 0
 
     def end_block() -> None:
@@ -90,6 +110,8 @@ def read_page(html: str, deleted: frozenset[int] = frozenset()) -> Page:
 
     def close(end: int) -> None:
         element = open_elements.pop()
+        if element.aside and element.tag not in NEVER_WRAPS:
+            asides[element.in_article][element.start] = skipped - element.skipped
         if element.tag in INLINE or element.tag in PROSE or element.tag in ARTICLE or last_article > element.start:
             return
         part = _hash(html[element.start : end])
@@ -98,9 +120,23 @@ def read_page(html: str, deleted: frozenset[int] = frozenset()) -> Page:
             while blocks and blocks[-1][2] > element.start:
                 blocks.pop()
 
+    def close_head() -> None:
+        """End the head if it is open; its end tag may be missing."""
+        if open_elements and open_elements[-1].tag == "head":
+            close(at)
+
+    def read(text: str) -> None:
+        nonlocal skipped
+        if not text.isspace():
+            close_head()
+        if open_elements and open_elements[-1].dropped:
+            skipped += len(text.strip())
+        else:
+            words.append(text)
+
     for markup in _MARKUP.finditer(html):
-        if markup.start() > at and not (open_elements and open_elements[-1].dropped):
-            words.append(html[at : markup.start()])
+        if markup.start() > at:
+            read(html[at : markup.start()])
         at = markup.end()
         tag = (markup["tag"] or "").lower()
         if not tag:
@@ -109,6 +145,8 @@ def read_page(html: str, deleted: frozenset[int] = frozenset()) -> Page:
             words.append(" ")
         if tag not in INLINE:
             end_block()
+        if not markup["end"] and tag not in IN_HEAD:
+            close_head()
         if markup["end"]:
             if any(element.tag == tag for element in open_elements):
                 while open_elements[-1].tag != tag:
@@ -117,19 +155,36 @@ def read_page(html: str, deleted: frozenset[int] = frozenset()) -> Page:
         elif tag not in VOID:
             while open_elements and open_elements[-1].tag in CLOSED_BY_NEXT.get(tag, ()):
                 close(markup.start())
-            above = open_elements[-1] if open_elements else Element("", 0, False, False)
-            dropped = above.dropped or _is_aside(tag, markup["attributes"], above.in_article)
-            in_article = not dropped and (above.in_article or tag in ARTICLE)
+            above = open_elements[-1] if open_elements else Element("", 0, False, False, False, 0)
+            aside = markup.start() not in wrappers and _is_aside(tag, markup["attributes"], above.in_article)
             if tag in ARTICLE:
                 last_article = markup.start()
-            open_elements.append(Element(tag, markup.start(), dropped, in_article))
-    if not (open_elements and open_elements[-1].dropped):
-        words.append(html[at:])
+                if above.dropped:
+                    around.update(element.start for element in open_elements if element.aside)
+            open_elements.append(Element(tag, markup.start(), above.dropped or aside, above.in_article or tag in ARTICLE, aside, skipped))
+    if at < len(html):
+        read(html[at:])
     at = len(html)
     end_block()
     while open_elements:
         close(len(html))
-    return Page([(in_article, text) for in_article, text, _ in blocks], parts)
+    return Page([(in_article, text) for in_article, text, _ in blocks], parts), around, asides[last_article >= 0]
+
+
+def read_page(html: str, deleted: frozenset[int] = frozenset()) -> Page:
+    """Split a page into blocks, leaving out asides and elements with a deleted hash.
+
+    Only the end of a page shows whether an aside holds an article, or nearly
+    all text. Such a page is read again with these elements kept, from the
+    outermost inwards.
+    """
+    page, around, asides = _read(html, deleted, frozenset())
+    if around:
+        page, _, asides = _read(html, deleted, frozenset(around))
+    while (largest := max(asides.values(), default=0)) and largest > WRAPPER_TIMES * len(main_text(page)):
+        around.update(start for start, size in asides.items() if size > 0.9 * largest)
+        page, _, asides = _read(html, deleted, frozenset(around))
+    return page
 
 
 def main_text(page: Page) -> str:

@@ -99,3 +99,19 @@ def test_parts_that_recur_on_a_site_are_deleted(spark):
     assert got[21] == "Read our magazine\nOther 1"
     assert got[41] == "Read our magazine\nThe same story"
     assert (got[60], got[61], got[None]) == ("", "plain a < b", "T\na\nb")
+
+
+def test_articles_survive_names_around_them():
+    """Made-up pages whose article, or an element around it, is named or tagged like an aside."""
+    story = "<h1>Title</h1><p>Story text</p>"
+    pages = [
+        f'<body><div class="content-sidebar-wrap"><h2>Blog</h2><article>{story}</article><div class="sidebar">Links</div></div></body>',
+        f'<body><article class="post category-social">{story}<div class="share">Share</div></article></body>',
+        f'<body><form action="/"><nav>menu</nav><main>{story}</main></form></body>',
+        f'<html><head><meta charset="utf-8"><title>t</title><body><article>{story}</article></body></html>',
+        f"<html><head><title>t</title>{story}</html>",
+        f'<body><form action="/"><nav>menu</nav><div class="with-sidebar with sidebar">{story}<div class="share">Share</div></div></form></body>',
+        f'<body><main><div class="sidebar right">{story}</div></main><div>O</div></body>',
+    ]
+    assert [html_text.main_text(html_text.read_page(page)) for page in pages] == ["Title\nStory text"] * len(pages)
+    assert html_text.main_text(html_text.read_page('<article></article><div class="ad">Buy this</div>')) == ""

@@ -56,7 +56,8 @@ class Element(NamedTuple):
     """An open element: its tag, where it starts, whether its text is dropped, whether it is in the article.
 
     ``aside`` says whether it is dropped for its own tag or name, ``skipped``
-    how much text had been dropped before it.
+    how much text had been dropped before it, ``n_blocks`` how many blocks
+    had been read.
     """
 
     tag: str
@@ -65,6 +66,7 @@ class Element(NamedTuple):
     in_article: bool
     aside: bool
     skipped: int
+    n_blocks: int
 
 
 class Page(NamedTuple):
@@ -93,7 +95,7 @@ def _read(html: str, deleted: frozenset[int], wrappers: frozenset[int]) -> tuple
     those that could be wrappers of the article's text.
     """
     open_elements: list[Element] = []
-    blocks: list[tuple[bool, str, int]] = []
+    blocks: list[tuple[bool, str]] = []
     words: list[str] = []
     parts: list[int] = []
     around: set[int] = set()
@@ -106,19 +108,21 @@ def _read(html: str, deleted: frozenset[int], wrappers: frozenset[int]) -> tuple
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
-            blocks.append((bool(open_elements) and open_elements[-1].in_article, text, at))
+            blocks.append((bool(open_elements) and open_elements[-1].in_article, text))
 
     def close(end: int) -> None:
-        element = open_elements.pop()
+        element = open_elements[-1]
         if element.aside and element.tag not in NEVER_WRAPS:
             asides[element.in_article][element.start] = skipped - element.skipped
         if element.tag in INLINE or element.tag in PROSE or element.tag in ARTICLE or last_article > element.start:
+            open_elements.pop()
             return
         part = _hash(html[element.start : end])
         parts.append(part)
         if part in deleted:
-            while blocks and blocks[-1][2] > element.start:
-                blocks.pop()
+            end_block()
+            del blocks[element.n_blocks :]
+        open_elements.pop()
 
     def close_head() -> None:
         """End the head if it is open; its end tag may be missing."""
@@ -155,20 +159,19 @@ def _read(html: str, deleted: frozenset[int], wrappers: frozenset[int]) -> tuple
         elif tag not in VOID:
             while open_elements and open_elements[-1].tag in CLOSED_BY_NEXT.get(tag, ()):
                 close(markup.start())
-            above = open_elements[-1] if open_elements else Element("", 0, False, False, False, 0)
+            above = open_elements[-1] if open_elements else Element("", 0, False, False, False, 0, 0)
             aside = markup.start() not in wrappers and _is_aside(tag, markup["attributes"], above.in_article)
             if tag in ARTICLE:
                 last_article = markup.start()
                 if above.dropped:
                     around.update(element.start for element in open_elements if element.aside)
-            open_elements.append(Element(tag, markup.start(), above.dropped or aside, above.in_article or tag in ARTICLE, aside, skipped))
+            open_elements.append(Element(tag, markup.start(), above.dropped or aside, above.in_article or tag in ARTICLE, aside, skipped, len(blocks)))
     if at < len(html):
         read(html[at:])
-    at = len(html)
     end_block()
     while open_elements:
         close(len(html))
-    return Page([(in_article, text) for in_article, text, _ in blocks], parts), around, asides[last_article >= 0]
+    return Page(blocks, parts), around, asides[last_article >= 0]
 
 
 def read_page(html: str, deleted: frozenset[int] = frozenset()) -> Page:

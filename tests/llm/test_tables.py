@@ -93,11 +93,13 @@ def test_parts_that_recur_on_a_site_are_deleted(spark):
     rows = [(i, f"http://a.example/{i}", _page(i, f"Story &amp;  number {i}")) for i in range(8)]
     rows += [(20 + i, f"http://b.example/{i}", _page(i, f"Other {i}")) for i in range(2)]
     rows += [(40 + i, f"http://c.example/{i}", _page(i, "The same story")) for i in range(8)]
+    rows += [(50 + i, f"http://d.example/{i}", f"<div>Bare text {i}<div class='x1'>Read our magazine</div>and more</div>") for i in range(6)]
     rows += [(60, None, None), (61, "", "plain a < b"), (None, "http://a.example/x", "<article><h1>T</h1><p>a<p>b<div class=comments>no</div></article>rest")]
     got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[3] == "Story & number 3"
     assert got[21] == "Read our magazine\nOther 1"
     assert got[41] == "Read our magazine\nThe same story"
+    assert got[52] == "Bare text 2\nand more"
     assert (got[60], got[61], got[None]) == ("", "plain a < b", "T\na\nb")
 
 

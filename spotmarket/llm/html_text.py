@@ -3,7 +3,9 @@
 Sites build pages from templates, so menus, footers, notices and adverts
 recur from page to page. Every element that could be such a part is hashed
 with all it holds, Spark counts each hash per host, and elements that recur
-on many pages with different articles are deleted. Elements whose kind or
+on many pages with different articles are deleted; inside a marked article
+only those that most articles of the host have, as a few may quote the same
+table or list. Elements whose kind or
 name says that they are no article text go as well, which also covers hosts
 with few pages. An element around an article or around nearly all text is no
 aside, whatever its name. If a page marks its article, only that is read.
@@ -22,9 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotmarket.llm.batches import column, flat, texts
+from spotmarket.llm.components import saved
 
 #: An element goes if it stands on this many pages of a host that differ in their articles.
 FEWEST_PAGES = 5
+#: Inside a marked article, it must also stand in this share of the host's different articles.
+LEAST_SHARE = 0.5
 #: An element named like an aside is a wrapper of the article if it holds this many times the text found without it.
 WRAPPER_TIMES = 10
 
@@ -70,7 +75,10 @@ class Element(NamedTuple):
 
 
 class Page(NamedTuple):
-    """Blocks of text with whether each is in the article, and the elements a template may have made."""
+    """Blocks of text with whether each is in the article, and the elements a template may have made.
+
+    An element is a hash of its source; the lowest bit says whether it is inside a marked article.
+    """
 
     blocks: list[tuple[bool, str]]
     parts: list[int]
@@ -117,7 +125,7 @@ def _read(html: str, deleted: frozenset[int], wrappers: frozenset[int]) -> tuple
         if element.tag in INLINE or element.tag in PROSE or element.tag in ARTICLE or last_article > element.start:
             open_elements.pop()
             return
-        part = _hash(html[element.start : end])
+        part = _hash(html[element.start : end]) & ~1 | element.in_article
         parts.append(part)
         if part in deleted:
             end_block()
@@ -196,7 +204,7 @@ def main_text(page: Page) -> str:
     return "\n".join(text for in_article, text in page.blocks if in_article or not marked)
 
 
-def site_parts(pages: DataFrame, fewest_pages: int = FEWEST_PAGES) -> DataFrame:
+def site_parts(pages: DataFrame, fewest_pages: int = FEWEST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
     """Hashes of elements to delete from each page: ``key``, ``deleted``.
 
     Pages that repeat an article count once, so an article that a site
@@ -212,10 +220,14 @@ def site_parts(pages: DataFrame, fewest_pages: int = FEWEST_PAGES) -> DataFrame:
             )
 
     kind = pages.schema["key"].dataType.simpleString()
-    found = pages.select("key", "host", "html").filter("host IS NOT NULL AND key IS NOT NULL").mapInArrow(find, f"key {kind}, host string, article long, parts array<long>")
-    parts = found.select("key", "host", "article", F.explode("parts").alias("part"))
-    recurring = parts.select("host", "part", "article").distinct().groupBy("host", "part").count().filter(F.col("count") >= fewest_pages)
-    return parts.join(recurring, ["host", "part"], "left_semi").groupBy("key").agg(F.collect_set("part").alias("deleted"))
+    sited = pages.select("key", "host", "html").filter("host IS NOT NULL AND key IS NOT NULL")
+    found = saved(sited.mapInArrow(find, f"key {kind}, host string, article long, parts array<long>"), "site-parts")
+    parts = found.select("key", "host", "article", F.explode("parts").alias("part")).withColumn("element", F.shiftright("part", 1))
+    recurring = parts.select("host", "element", "article").distinct().groupBy("host", "element").count().filter(F.col("count") >= fewest_pages)
+    articles = found.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    judged = recurring.join(articles, "host").select("host", "element", (F.col("count") >= least_share * F.col("articles")).alias("in_most"))
+    gone = parts.join(judged, ["host", "element"]).filter(F.col("in_most") | (F.col("part") % 2 == 0))
+    return gone.groupBy("key").agg(F.collect_set("part").alias("deleted"))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -117,3 +117,11 @@ def test_articles_survive_names_around_them():
     ]
     assert [html_text.main_text(html_text.read_page(page)) for page in pages] == ["Title\nStory text"] * len(pages)
     assert html_text.main_text(html_text.read_page('<article></article><div class="ad">Buy this</div>')) == ""
+
+
+def test_tables_that_some_articles_share_stay(spark):
+    """Made-up articles of one site: a box in all of them is a template, a table in a few is not."""
+    box, table = "<div class='x1'>Read our magazine</div>", "<table><tr><td>Shared figures</td></tr></table>"
+    rows = [(i, f"http://a.example/{i}", f"<article><p>Story {i}</p>{table if i < 6 else ''}{box}</article>") for i in range(20)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (got[3], got[12]) == ("Story 3\nShared figures", "Story 12")

@@ -56,13 +56,17 @@ def shares(encoded: bytes) -> tuple[np.ndarray, np.ndarray]:
     return buckets.astype(np.int32), np.bincount(which, each).astype(np.float32)
 
 
-def _descend(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, wanted: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-    """Fit weights and bias by gradient steps that adapt to each bucket (AdaGrad)."""
+def _descend(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, wanted: np.ndarray, size: int, parts: np.ndarray | None = None) -> tuple[np.ndarray, float]:
+    """Fit weights and bias by gradient steps that adapt to each bucket (AdaGrad).
+
+    ``parts`` says how much each example counts; without it all count the same.
+    """
+    total_over_part = len(wanted) if parts is None else parts.sum() / parts
     weights, bias = np.zeros(size), 0.0
     squares, bias_square = np.full(size, 1e-8), 1e-8
     for _ in range(ROUNDS):
         total = bias + np.bincount(rows, values * weights[buckets], minlength=len(wanted))
-        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - wanted) / len(wanted)
+        error = (1 / (1 + np.exp(-np.clip(total, -30, 30))) - wanted) / total_over_part
         slope = np.bincount(buckets, values * error[rows], minlength=size) + 1e-7 * weights
         squares += slope**2
         weights -= 0.5 * slope / np.sqrt(squares)
@@ -71,9 +75,13 @@ def _descend(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, wanted:
     return weights, bias
 
 
-def fit(examples: list[tuple[np.ndarray, np.ndarray]], wanted: np.ndarray) -> Model:
+def fit(examples: list[tuple[np.ndarray, np.ndarray]], wanted: np.ndarray, negative_share: float | None = None) -> Model:
     """Fit on four fifths of the examples and calibrate on the rest.
 
+    If negatives were chosen apart from positives, ``negative_share`` is
+    their true share, and each class counts by its own. The calibration then
+    takes a fifth of each class, so a single negative is always fitted on.
+
     Examples that all want the same class, or none at all, give a model
     that answers with their share of positives for any text.
     """
@@ -83,22 +91,27 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray]], wanted: np.ndarray) -> Mo
     rows = np.repeat(np.arange(len(examples)), [len(buckets) for buckets, _ in examples])
     buckets = np.concatenate([buckets for buckets, _ in examples])
     values = np.concatenate([values for _, values in examples]).astype(np.float64)
-    held = np.arange(len(wanted)) % HELD_OUT == 0
+    held, parts = np.arange(len(wanted)) % HELD_OUT == 0, None
+    if negative_share is not None:
+        negative = wanted < 0.5
+        held = np.where(negative, np.cumsum(negative), np.cumsum(~negative)) % HELD_OUT == 0
+        parts = np.where(negative, negative_share / negative.sum(), (1 - negative_share) / (~negative).sum())
     seen = ~held[rows]
     places = np.cumsum(~held) - 1
-    weights, bias = _descend(places[rows[seen]], buckets[seen], values[seen], wanted[~held], BUCKETS)
+    weights, bias = _descend(places[rows[seen]], buckets[seen], values[seen], wanted[~held], BUCKETS, None if parts is None else parts[~held])
     totals = bias + np.bincount(rows, values * weights[buckets], minlength=len(wanted))
     if len(np.unique(wanted[held] > 0.5)) < 2:
         return Model(weights.astype(np.float32), bias, 1.0, 0.0)
     n = int(held.sum())
-    slope, offset = _descend(np.arange(n), np.zeros(n, np.int64), totals[held], np.clip(wanted[held], 1 / (n + 2), 1 - 1 / (n + 2)), 1)
+    slope, offset = _descend(np.arange(n), np.zeros(n, np.int64), totals[held], np.clip(wanted[held], 1 / (n + 2), 1 - 1 / (n + 2)), 1, None if parts is None else parts[held])
     return Model(weights.astype(np.float32), bias, float(max(slope[0], 0.0)), offset)
 
 
-def fit_on(labelled: DataFrame, label: Callable[[str], float] | None = None) -> Model:
+def fit_on(labelled: DataFrame, label: Callable[[str], float] | None = None, negative_share: float | None = None) -> Model:
     """Fit on rows (``key``, ``text``, ``wanted``), at most ``MOST_FITTED`` of them, in one task.
 
     With ``label`` given, it says what is wanted of each text, not the column.
+    ``negative_share`` is as for ``fit``.
 
     The n-grams are counted where the texts are; only the model reaches the
     driver.
@@ -119,7 +132,7 @@ def fit_on(labelled: DataFrame, label: Callable[[str], float] | None = None) ->
         for batch in batches:
             examples += [(np.frombuffer(b, np.int32), np.frombuffer(v, np.float32)) for b, v in zip(column(batch, "buckets"), column(batch, "values"), strict=True)]
             wanted += column(batch, "wanted")
-        model = fit(examples, np.array(wanted, np.float64))
+        model = fit(examples, np.array(wanted, np.float64), negative_share)
         yield pa.RecordBatch.from_arrays(
             [pa.array([model.weights.tobytes()], pa.binary()), *(pa.array([float(x)]) for x in model[1:])], names=["weights", "bias", "slope", "offset"]
         )

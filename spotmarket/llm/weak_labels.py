@@ -5,7 +5,8 @@ and err, each in its own way. Expectation-maximisation over the counts of
 all vote patterns estimates how each heuristic votes on good and on bad
 documents, and from that how likely a document with given votes is good.
 These posteriors are the labels on which a hashed linear scorer is trained,
-which then judges every document by its n-grams.
+which then judges every document by its n-grams. Good and bad documents are
+chosen for training separately, so that rare bad ones are not missed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spotmarket.llm.batches import filter_texts, flat, texts
-from spotmarket.llm.linear import Model, first_by_hash, fit_on, score
+from spotmarket.llm.components import saved
+from spotmarket.llm.linear import MOST_FITTED, Model, first_by_hash, fit_on, score
 from spotmarket.llm.measures import Measures, measure
 
 NOTHING, GOOD, BAD = 0, 1, 2
@@ -89,27 +91,39 @@ def estimate(patterns: np.ndarray, counts: np.ndarray, n_labellers: int = len(LA
 def _voted(docs: DataFrame) -> DataFrame:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([votes(x) for x in texts(batch, "text")], pa.int64())], names=["votes"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([votes(x) for x in texts(batch, "text")], pa.int64())], names=["key", "votes"])
 
-    return docs.select("text").mapInArrow(vote, "votes long")
+    return docs.select("key", "text").mapInArrow(vote, f"key {docs.schema['key'].dataType.simpleString()}, votes long")
 
 
 def fit_weak_labels(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Model:
     """Estimate the labellers over all documents and train the scorer on a bounded choice of them.
 
     The vote patterns number 3 to the power of the labellers at most, so
-    their counts fit the driver for any number of documents.
+    their counts fit the driver for any number of documents. Half of the
+    choice are documents more likely bad than good, or all of them if they are
+    fewer; in training they count by their true share.
     """
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    counted = _voted(chosen).groupBy("votes").count().collect()
+    voted = saved(_voted(chosen), "votes")
+    counted = voted.groupBy("votes").count().collect()
     if not counted:
         return fit_on(chosen.withColumn("wanted", F.lit(1.0)))
     patterns = np.array([row.votes for row in counted])
-    good, _ = estimate(patterns, np.array([row["count"] for row in counted], np.float64))
+    counts = np.array([row["count"] for row in counted], np.int64)
+    good, _ = estimate(patterns, counts.astype(np.float64))
     posterior = dict(zip(patterns.tolist(), good.tolist(), strict=True))
 
-    some = F.broadcast(first_by_hash(chosen.select("key").filter("key IS NOT NULL").distinct()))
-    return fit_on(chosen.join(some, "key").withColumn("wanted", F.lit(None)), lambda content: posterior.get(votes(content), 0.5))
+    n_bad = int(counts[good < 0.5].sum())
+    n_good = int(counts.sum()) - n_bad
+    most_bad = min(n_bad, max(MOST_FITTED // 2, MOST_FITTED - n_good))
+    bad = F.broadcast(docs.sparkSession.createDataFrame([(pattern,) for pattern in patterns[good < 0.5].tolist()], "votes long"))
+    some = [
+        first_by_hash(voted.join(bad, "votes", how).select("key").filter("key IS NOT NULL").distinct(), most)
+        for how, most in (("left_semi", most_bad), ("left_anti", MOST_FITTED - most_bad))
+    ]
+    rows = chosen.join(F.broadcast(some[0].union(some[1]).distinct()), "key").withColumn("wanted", F.lit(None))
+    return fit_on(rows, lambda content: posterior.get(votes(content), 0.5), n_bad / (n_bad + n_good))
 
 
 def keep_good(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

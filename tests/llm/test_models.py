@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from spotmarket.llm import personal_data, quality_rules, tagger, weak_labels
 from tests.llm.conftest import sentence
@@ -40,6 +41,17 @@ def test_weak_labels_need_no_labels(spark):
     assert _accuracy(weak_labels.classify(unseen, weak_labels.fit_weak_labels(seen)), unseen) > 0.95
 
 
+def test_one_bad_document_in_ten_thousand_is_found(spark):
+    """Made-up texts; the bad one is the last that a choice by hash alone would take."""
+    rng = random.Random(3)
+    bad = spark.range(10_000).orderBy(F.xxhash64("id").desc()).first().id
+    rows = [(i, " ".join(sentence(rng, 12) for _ in range(4))) for i in range(10_000)]
+    rows[bad] = (bad, rows[bad][1].upper().replace(" ", "!! "))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    verdicts = weak_labels.classify(docs, weak_labels.fit_weak_labels(docs))
+    assert [r.doc_id for r in verdicts.filter("NOT kept").collect()] == [bad]
+
+
 def test_estimated_accuracies_follow_the_labellers():
     rng = np.random.default_rng(0)
     truth = rng.random(20_000) < 0.7

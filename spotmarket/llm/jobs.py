@@ -8,11 +8,12 @@ folder that the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotmarket.llm import html_text, inner_products, packing, personal_data, quality_rules, sharding, shingle_join, token_files, unigram, weak_labels
+from spotmarket.llm import html_text, inner_products, merkle, packing, personal_data, quality_rules, sharding, shingle_join, token_files, unigram, weak_labels
 from spotmarket.llm.batches import bound_batches
 from spotmarket.session import work_root
 
@@ -83,3 +84,14 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five embeddings with the highest inner product with every fiftieth one."""
     return inner_products.top_products(_table(spark, folder, "embeddings"), F.col("key") % 50 == 0)
+
+
+def tamper_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit to all documents and find out which rows of a copy were altered.
+
+    The copy has lower-case texts where 5 divides the checksum of the document's id.
+    """
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copy = {"text": F.when(altered, lowered).otherwise(F.col("text"))}
+    return merkle.manifest(_table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], copy)

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotmarket.llm import html_text, inner_products, merkle, packing, personal_data, quality_rules, sharding, shingle_join, token_files, unigram, weak_labels
+from spotmarket.llm import hard_negatives, html_text, inner_products, merkle, packing, personal_data, quality_rules, sharding, shingle_join, token_files, unigram, weak_labels
 from spotmarket.llm.batches import bound_batches
 from spotmarket.session import work_root
 
@@ -95,3 +95,10 @@ def tamper_report(spark: SparkSession, folder: str) -> DataFrame:
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     copy = {"text": F.when(altered, lowered).otherwise(F.col("text"))}
     return merkle.manifest(_table(spark, folder, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], copy)
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh label is taken to be wrong by one."""
+    vectors = _table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", label), F.col("key") % 100 == 0)

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spotmarket.llm import hard_negatives, html_text, inner_products, merkle, packing, personal_data, quality_rules, sharding, shingle_join, token_files, unigram, weak_labels
+from spotmarket.llm import hard_negatives, html_text, inner_products, merkle, packing, personal_data, quality_rules, repeats, sharding, shingle_join, token_files, unigram, weak_labels
 from spotmarket.llm.batches import bound_batches
 from spotmarket.session import work_root
 
@@ -102,3 +102,9 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings")
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.mine(vectors.withColumn("label", label), F.col("key") % 100 == 0)
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 13 words or more that an earlier one has."""
+    cleaned = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

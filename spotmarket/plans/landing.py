@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,21 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(landing.QUARANTINE_SCHEMA).parquet(out)
 
 
+def parse_and_quarantine(attempts: DataFrame, out: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Write the valid records of all fetched bodies, and the others with their reason, below the new folder ``out``.
+
+    Returns the valid ones, with the text columns ``extra``, read back.
+    """
+    classified = landing.classify_lines(landing.split_lines(attempts, extra), extra).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid = landing.parse_lines(classified, extra)
+        valid.write.parquet(f"{out}/valid")
+        landing.quarantine_lines(classified).write.parquet(f"{out}/quarantine")
+    finally:
+        classified.unpersist()
+    return attempts.sparkSession.read.schema(valid.schema).parquet(f"{out}/valid")
+
+
 def ingest(
     spark: SparkSession,
     attempts: DataFrame,

@@ -5,12 +5,15 @@ HTTP request with its status, error and response body (see
 :mod:`spotmarket.sources.remote` for the job that makes such rows).
 Parsing is a Spark job over those rows: each body is split into lines,
 exploded, and bound to the header by column name, so files whose
-columns come in another order still land correctly.  Lines that cannot
+columns come in another order still land correctly.  Fields may be quoted,
+then commas and line feeds inside them are text.  Lines that cannot
 be loaded are kept aside with a reason instead of failing the run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,13 @@ NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Spellings of a missing number.
 MISSING_NUMBER = ("", "NA")
 
+# One field: quoted with inner quotes doubled, or else all up to the next comma or line ending.
+# A quote that doesn't open a whole quoted field is text like any other.
+FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
+# One record of a body, without its line ending.
+RECORD_PATTERN = rf"({FIELD_PATTERN}(?:,{FIELD_PATTERN})*+)(?:\r?\n|\z)"
+QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"\z'
+
 ATTEMPT_KEY = ["yyyymm", "region"]
 QUARANTINE_SCHEMA = "fetch_id bigint, line_no bigint, line string, reason string"
 
@@ -69,15 +79,34 @@ def _field(fields: Column, name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos))
 
 
-def split_lines(attempts: DataFrame) -> DataFrame:
-    """One row per non-blank data line of each successful body.
+def _records(body: Column) -> Column:
+    """The body's records; only bodies with a quote need more than a split at line endings."""
+    quoted = F.regexp_extract_all(body, F.lit(RECORD_PATTERN), F.lit(1))
+    return F.when(F.contains(body, F.lit('"')), quoted).otherwise(F.split(body, "\r?\n", -1))
+
+
+def _fields(record: Column) -> Column:
+    """The record's field texts, without the quotes around them."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(QUOTED_PATTERN), inner).otherwise(field)
 
-    Output columns: ``fetch_id``, ``line_no`` (1 = first line after the
+    # With a comma before the first field too, no match is empty.
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD_PATTERN})"), F.lit(1))
+    return F.when(F.contains(record, F.lit('"')), F.transform(found, unquoted)).otherwise(F.split(record, ",", -1))
+
+
+def split_lines(attempts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per non-blank record of each successful body, which is a line unless quoted fields hold line feeds.
+
+    Output columns: ``fetch_id``, ``line_no`` (1 = first record after the
     header), ``line`` (without its line ending), ``header_size``, the
-    position of each CSV column in the header (``_pos_<name>``, 0 when
-    absent) and ``fields`` (array of field texts).  A leading
-    byte-order mark is dropped; LF and CRLF endings are both accepted.
+    position of each CSV column and each ``extra`` one in the header
+    (``_pos_<name>``, 0 when absent) and ``fields`` (array of field texts).
+    A leading byte-order mark is dropped; LF and CRLF endings are both accepted.
     """
+    names = (*CSV_COLUMNS, *extra)
     ok = attempts.where((F.col("status") == 200) & F.col("body").isNotNull())
     # Parsing is CPU-bound per body: spread the bodies over every core.  A
     # fixed partition count keeps adaptive execution from coalescing the
@@ -87,13 +116,13 @@ def split_lines(attempts: DataFrame) -> DataFrame:
     # Split each body once, below the explode; the header is then a
     # column carried along, not re-derived for every line.
     split_body = ok.select(
-        "fetch_id", F.split(F.regexp_replace(F.col("body"), "^\ufeff", ""), "\r?\n", -1).alias("lines")
-    ).select("fetch_id", "lines", F.split(F.element_at(F.col("lines"), 1), ",", -1).alias("header"))
+        "fetch_id", _records(F.regexp_replace(F.col("body"), "^\ufeff", "")).alias("lines")
+    ).select("fetch_id", "lines", _fields(F.element_at(F.col("lines"), 1)).alias("header"))
     # Where each CSV column sits in this body's header: found once per body, not per line.
-    positions = [F.array_position(F.col("header"), F.lit(n)).cast("int").alias(f"_pos_{n}") for n in CSV_COLUMNS]
+    positions = [F.array_position(F.col("header"), F.lit(n)).cast("int").alias(f"_pos_{n}") for n in names]
     per_body = split_body.select("fetch_id", "lines", F.size("header").alias("header_size"), *positions)
     exploded = per_body.select(
-        "fetch_id", "header_size", *[f"_pos_{n}" for n in CSV_COLUMNS], F.posexplode("lines").alias("line_no", "line")
+        "fetch_id", "header_size", *[f"_pos_{n}" for n in names], F.posexplode("lines").alias("line_no", "line")
     )
     data = exploded.where((F.col("line_no") >= 1) & (F.col("line") != ""))
     return data.select(
@@ -101,8 +130,8 @@ def split_lines(attempts: DataFrame) -> DataFrame:
         F.col("line_no").cast("long").alias("line_no"),
         "line",
         "header_size",
-        *[f"_pos_{n}" for n in CSV_COLUMNS],
-        F.split(F.col("line"), ",", -1).alias("fields"),
+        *[f"_pos_{n}" for n in names],
+        _fields(F.col("line")).alias("fields"),
     )
 
 
@@ -114,7 +143,7 @@ def _number(text: Column) -> Column:
     return F.when(text.isin(list(MISSING_NUMBER)), F.lit(None)).otherwise(text).cast("double")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Bind fields by header name and give each line its first failing reason (or null).
 
     Binding and validation are two projections: the validators refer to
@@ -126,7 +155,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         (F.size(fields) == F.col("header_size")).alias("_count_ok"),
-        *[_field(fields, name).alias(f"_{name}") for name in CSV_COLUMNS],
+        *[_field(fields, name).alias(f"_{name}") for name in (*CSV_COLUMNS, *extra)],
     )
     reason = (
         F.when(~F.col("_count_ok"), "field_count")
@@ -141,11 +170,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         *[F.when(F.col(f"_{n}") != "", F.col(f"_{n}")).alias(n) for n in ("REGION", "SETTLEMENTDATE")],
         F.col("_TOTALDEMAND").alias("_demand_text"),
         F.col("_RRP").alias("_price_text"),
-        F.when(F.col("_PERIODTYPE") != "", F.col("_PERIODTYPE")).alias("PERIODTYPE"),
+        *[F.when(F.col(f"_{n}") != "", F.col(f"_{n}")).alias(n) for n in ("PERIODTYPE", *extra)],
     )
 
 
-def parse_lines(classified: DataFrame) -> DataFrame:
+def parse_lines(classified: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Valid lines as typed CSV rows (text exactly as written, empty text as null)."""
     return classified.where(F.col("reason").isNull()).select(
         "fetch_id",
@@ -155,6 +184,7 @@ def parse_lines(classified: DataFrame) -> DataFrame:
         _number(F.col("_demand_text")).alias("TOTALDEMAND"),
         _number(F.col("_price_text")).alias("RRP"),
         "PERIODTYPE",
+        *extra,
     )
 
 
@@ -163,9 +193,12 @@ def quarantine_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("fetch_id", "line_no", "line", "reason")
 
 
-def landed_csv_parse(attempts: DataFrame) -> DataFrame:
-    """Every valid data line of every successful body, typed and bound by header."""
-    return parse_lines(classify_lines(split_lines(attempts)))
+def landed_csv_parse(attempts: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Every valid data line of every successful body, typed and bound by header.
+
+    ``extra`` names further text columns to keep, null in files without them.
+    """
+    return parse_lines(classify_lines(split_lines(attempts, extra), extra), extra)
 
 
 def csv_quarantine(attempts: DataFrame) -> DataFrame:

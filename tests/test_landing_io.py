@@ -47,6 +47,38 @@ def test_parse_binds_by_header_and_quarantines(spark):
     assert reasons == {3: "bad_number", 4: "bad_time", 5: "field_count", 6: "bad_time"}
 
 
+def test_quoted_fields_hold_commas_quotes_and_line_feeds(spark):
+    # Made up for the test: quoted and plain fields mixed, stray quotes, a lone carriage return, a long note, an open quote.
+    body = (
+        '\ufeff"NOTE","REGION",SETTLEMENTDATE,"TOTALDEMAND",RRP,PERIODTYPE\r\n'
+        '"a, ""b""\r\nc",NSW1,"2024/03/01 00:05:00","7000.5","NA","TRADE"\r\n'
+        "\r\n"
+        ',"",2024/03/01 00:10:00,"",1,\n'
+        'say "hi",NSW1,2024/03/01 00:15:00,1,2,"x"y\n'
+        '"","","","","",""\n'
+        '"one, two",NSW1\n'
+        f'"{"long, " * 200_000}",NSW1,2024/03/01 00:20:00,1,2,"a\rb"\n'
+        '"open,NSW1,2024/03/01 00:25:00,1,2,TRADE'
+    )
+    attempts = _attempts(spark, nsw_status=500, vic_body=body)
+    rows = {r.line_no: r for r in landing.landed_csv_parse(attempts, ["NOTE"]).collect()}
+    assert {n: (r.NOTE, r.REGION, r.TOTALDEMAND, r.RRP, r.PERIODTYPE) for n, r in rows.items() if n != 7} == {
+        1: ('a, "b"\r\nc', "NSW1", 7000.5, None, "TRADE"),
+        3: (None, None, None, 1.0, None),
+        4: ('say "hi"', "NSW1", 1.0, 2.0, '"x"y'),
+        8: ('"open', "NSW1", 1.0, 2.0, "TRADE"),
+    }
+    assert len(rows[7].NOTE) == 1_200_000 and rows[7].PERIODTYPE == "a\rb"
+    bad = {r.line_no: (r.reason, r.line) for r in landing.csv_quarantine(attempts).collect()}
+    assert bad == {5: ("bad_time", '"","","","","",""'), 6: ("field_count", '"one, two",NSW1')}
+
+
+def test_records_of_very_many_fields_are_split(spark):
+    header = "REGION,SETTLEMENTDATE,TOTALDEMAND,RRP,PERIODTYPE"
+    wide = header + ",X" * 50_000 + '\nNSW1,2024/03/01 00:05:00,1,2,TRADE,"a"' + ",1" * 49_999
+    assert landing.landed_csv_parse(_attempts(spark, nsw_status=500, vic_body=wide)).count() == 1
+
+
 def test_fetch_status(spark):
     status = {r.region: r for r in landing.fetch_status(_attempts(spark)).collect()}
     assert (status["NSW1"].attempts, status["NSW1"].failed_attempts, status["NSW1"].chosen_fetch_id) == (2, 1, 2)

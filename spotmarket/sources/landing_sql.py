@@ -116,6 +116,11 @@ WITH {LINES_CTE}, {_landed_cte(60)}
 SELECT * FROM landed
 """
 
+LANDED_FILES_SQL = f"""
+WITH {LINES_CTE}, {_landed_cte(None)}
+SELECT * FROM landed
+"""
+
 INCREMENTAL_REFRESH_SQL = f"""
 WITH {LINES_CTE}, {_landed_cte(2)}
 SELECT * FROM landed

@@ -21,6 +21,7 @@ passage by then, so no shard is fuller than others.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections.abc import Iterator
@@ -40,6 +41,8 @@ ANCHOR = 5
 WORDS_PER_SHARD = 150_000
 #: Windows of an anchor that more documents have than this go by their whole content.
 MANY = 1000
+#: Passages that a task remembers so as to write the words of equal ones once.
+REMEMBERED = 500_000
 
 _WORD = re.compile(rb"[^\x20\x09-\x0d]+")
 
@@ -72,12 +75,18 @@ def _anchors(width: int):
 
 
 def _passages(width: int):
-    """Passages of windows whose anchor is among ``anchors``, and single windows of those among ``common``."""
-    schema = pa.schema([("place", pa.int64()), ("words", pa.binary()), ("doc", pa.int64()), ("row", pa.int64()), ("start", pa.int32())])
+    """Passages of windows whose anchor is among ``anchors``, and single windows of those among ``common``.
+
+    ``passage`` identifies their words, which are null where the task has written them before.
+    """
+    schema = pa.schema([("place", pa.int64()), ("passage", pa.int64()), ("words", pa.binary()), ("doc", pa.int64()), ("row", pa.int64()), ("start", pa.int32())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written: set[int] = set()
         for batch in flat(batches):
             rows = []
+            if len(written) > REMEMBERED:
+                written.clear()
             for text, anchors, common, doc, row in zip(_encoded(batch, "text"), *(column(batch, x) for x in ("anchors", "common", "doc", "row")), strict=True):
                 hashes = word_hashes(text)
                 own = window_anchors(hashes, width)
@@ -90,7 +99,10 @@ def _passages(width: int):
                 here = repeats[starts]
                 whole = window_hashes(hashes, width).view(np.int64)
                 for start, end in zip(starts[here].tolist(), ends[here].tolist(), strict=True):
-                    rows.append((int(whole[start] if alone[start] else own[start]), hashes[start : end + width - 1].tobytes(), doc, row, start))
+                    words = hashes[start : end + width - 1].tobytes()
+                    passage = int.from_bytes(hashlib.blake2b(words, digest_size=8).digest(), "little", signed=True)
+                    rows.append((int(whole[start] if alone[start] else own[start]), passage, None if passage in written else words, doc, row, start))
+                    written.add(passage)
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
@@ -141,11 +153,11 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     spread = anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n")).filter("first < last")
     shared = anchors.join(spread.select("anchor", (F.col("n") > MANY).alias("many")), "anchor")
     by_doc = shared.groupBy("doc").agg(F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("many"), F.col("anchor"))).alias("common"))
-    cut = texts.join(by_doc, "doc").select("doc", "row", "text", "anchors", "common").mapInArrow(_passages(width), "place long, words binary, doc long, row long, start int")
-    passages = saved(cut.withColumn("passage", F.xxhash64("words")), "passages")
+    cut = texts.join(by_doc, "doc").select("doc", "row", "text", "anchors", "common").mapInArrow(_passages(width), "place long, passage long, words binary, doc long, row long, start int")
+    passages = saved(cut, "passages")
     n_words = passages.agg(F.sum(F.length("words") / 8)).first()[0] or 0
     shard = F.pmod(F.xxhash64("place"), F.lit(math.ceil(n_words / WORDS_PER_SHARD) or 1))
-    distinct = passages.groupBy(shard.alias("shard"), "passage").agg(F.min("doc").alias("doc"), F.first("words").alias("words"))
+    distinct = passages.groupBy(shard.alias("shard"), "passage").agg(F.min("doc").alias("doc"), F.first("words", ignorenulls=True).alias("words"))
     owners = distinct.groupBy("shard").applyInArrow(_matched(width), "passage long, owners array<long>")
     met = passages.select("passage", "doc", "row", "start").join(owners, "passage")
     earlier = F.filter(F.transform("owners", lambda owner, i: F.when(owner < F.col("doc"), F.col("start") + i)), lambda x: x.isNotNull())

@@ -10,7 +10,7 @@ prefix, whose length follows from the set's size. The join
 3. collapses classes with identical prefixes and size into one group, and
    connects groups that share a prefix shingle and whose sizes are close,
 4. expands connected groups to their classes and verifies these against
-   each other, in blocks if there are many.
+   each other, in blocks if there are many, until all are connected.
 
 Nothing is sampled or capped, and only links that connect classes are
 written, never all pairs of a group.
@@ -32,6 +32,7 @@ from spotmarket.llm.hashing import shingle_set, spread
 
 WIDTH = 5
 SHINGLES_PER_BLOCK = 700_000
+SHINGLES_PER_BUCKET = 2_000_000
 CLASSES_PER_BLOCK = 512
 #: A shingle's token: how many classes have it in the upper bits, up to this, and 48 bits of its hash below.
 MOST_COUNTED = 32_767
@@ -57,28 +58,33 @@ def document_sets(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
     return docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).mapInArrow(measure, f"doc {docs.schema[key].dataType.simpleString()}, n_shingles long, class long")
 
 
-def _dealt(sets: list[np.ndarray], keys: list[int], bits: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-    """Deal shingles to buckets by their upper bits: bucket, classes, shingles of each, lower 40 bits."""
-    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+def _dealt(sets: list[np.ndarray], keys: list[int], bits: int) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
+    """Deal shingles to buckets by their upper bits: bucket, classes, their sizes, shingles of each, lower 40 bits."""
+    sizes = np.array([len(x) for x in sets], np.int64)
+    owner = np.repeat(np.arange(len(sets)), sizes)
     hashes = np.concatenate(sets)
     bucket = (hashes >> np.uint64(64 - bits)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    owner = owner[order]
+    owner, bucket = owner[order], bucket[order]
     low = (hashes[order] >> np.uint64(24 - bits)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
-    ends = np.cumsum(np.bincount(bucket, minlength=1 << bits))
     all_keys = np.array(keys, np.int64)
-    for i, (begin, end) in enumerate(zip(np.concatenate([[0], ends[:-1]]), ends, strict=True)):
-        if end > begin:
-            here = owner[begin:end]
-            first = np.flatnonzero(np.concatenate([[True], here[1:] != here[:-1]]))
-            yield i, all_keys[here[first]].tobytes(), np.diff(np.append(first, len(here))).astype("<u4").tobytes(), low[begin:end].tobytes()
+    starts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+    for begin, end in zip(starts, np.append(starts[1:], len(bucket)), strict=True):
+        here = owner[begin:end]
+        first = np.flatnonzero(np.concatenate([[True], here[1:] != here[:-1]]))
+        runs = np.diff(np.append(first, len(here)))
+        yield int(bucket[begin]), all_keys[here[first]].tobytes(), sizes[here[first]].astype("<u4").tobytes(), runs.astype("<u4").tobytes(), low[begin:end].tobytes()
 
 
-def _shared_tokens(bucket: int, classes: list[bytes], runs: list[bytes], low: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _joined(parts: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """Packed numbers of several rows as one array."""
+    return np.frombuffer(b"".join(parts.to_pylist()), kind)
+
+
+def _shared_tokens(bucket: int, owner: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(class, token) of every shingle of the bucket that several classes have, by class."""
-    owner = np.repeat(np.frombuffer(b"".join(classes), np.int64), np.frombuffer(b"".join(runs), "<u4"))
     padded = np.zeros((len(owner), 8), np.uint8)
-    padded[:, :5] = np.frombuffer(b"".join(low), np.uint8).reshape(-1, 5)
+    padded[:, :5] = low.reshape(-1, 5)
     hashes = padded.view("<u8").ravel()
     order = np.argsort(hashes)
     hashes, owner = hashes[order], owner[order]
@@ -98,21 +104,29 @@ def _shared_tokens(bucket: int, classes: list[bytes], runs: list[bytes], low: li
     return owner[order], tokens[order]
 
 
-def shared_shingles(docs: DataFrame, text: str = "text", width: int = WIDTH) -> DataFrame:
-    """For each class, tokens of the shingles it shares with other classes: ``class``, ``tokens``, by frequency.
+def _runs(sorted_keys: np.ndarray) -> np.ndarray:
+    """Where the runs of equal keys start, and the end."""
+    if not len(sorted_keys):
+        return np.zeros(1, np.int64)
+    return np.concatenate([[0], np.flatnonzero(sorted_keys[1:] != sorted_keys[:-1]) + 1, [len(sorted_keys)]])
+
+
+def candidates(docs: DataFrame, n_shingles: int, text: str = "text", percent: int = 75, width: int = WIDTH) -> DataFrame:
+    """Classes that share enough shingles with others to link: ``class``, ``n_shingles``, ``tokens`` by frequency.
 
-    Shingles travel as five bytes each, in blocks. The session's number of
-    shuffle partitions sets how finely they are dealt, so that a task holds
-    a few million of them.
+    Shingles travel as five bytes each, in blocks. ``n_shingles``, how many
+    all documents have, sets how finely they are dealt, so that a task holds
+    some two million of them at any size of input. What classes share goes
+    on in one row for each bucket of shingles and block of classes.
     """
-    bits = max(4, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length())
+    bits = min(24, max(2, (n_shingles // SHINGLES_PER_BUCKET).bit_length()))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, keys, held, seen = [], [], 0, set()
 
         def block() -> pa.RecordBatch:
             rows = list(zip(*_dealt(sets, keys, bits), strict=True))
-            return pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), *(pa.array(x, pa.binary()) for x in rows[1:])], names=["bucket", "classes", "runs", "low"])
+            return pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), *(pa.array(x, pa.binary()) for x in rows[1:])], names=["bucket", "classes", "sizes", "runs", "low"])
 
         for batch in flat(batches):
             for content in texts(batch, "text"):
@@ -133,21 +147,40 @@ def shared_shingles(docs: DataFrame, text: str = "text", width: int = WIDTH) ->
             yield block()
 
     def share(group: pa.Table) -> pa.Table:
-        owner, tokens = _shared_tokens(group["bucket"][0].as_py(), *(group[x].to_pylist() for x in ("classes", "runs", "low")))
-        first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(owner)), pa.int32()), pa.array(tokens))
-        return pa.table({"class": pa.array(owner[first]), "tokens": lists})
-
-    dealt = docs.select(F.col(text).alias("text")).mapInArrow(deal, "bucket int, classes binary, runs binary, low binary")
-    parts = dealt.groupBy("bucket").applyInArrow(share, "class long, tokens array<long>")
-    return parts.groupBy("class").agg(F.array_sort(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-
-
-def _candidates(classes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """Classes whose prefix holds shared shingles, with that part of it as ``prefix``."""
+        classes, sizes = _joined(group["classes"], "<i8"), _joined(group["sizes"], "<u4")
+        owner, tokens = _shared_tokens(group["bucket"][0].as_py(), np.repeat(classes, _joined(group["runs"], "<u4")), _joined(group["low"], np.uint8))
+        known, at = np.unique(classes, return_index=True)
+        first = _runs(owner)
+        found, runs = owner[first[:-1]], np.diff(first)
+        sizes = sizes[at[np.searchsorted(known, found)]]
+        blocks = found >> (64 - bits)
+        ends = _runs(blocks)
+        rows = [
+            (int(blocks[i]), found[i:j].tobytes(), sizes[i:j].tobytes(), runs[i:j].astype("<u4").tobytes(), tokens[first[i] : first[j]].tobytes())
+            for i, j in zip(ends[:-1], ends[1:], strict=True)
+        ]
+        return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate([pa.int64()] + [pa.binary()] * 4)], names=["block", "classes", "sizes", "runs", "tokens"])
+
+    def gather(group: pa.Table) -> pa.Table:
+        classes, runs, tokens = _joined(group["classes"], "<i8"), _joined(group["runs"], "<u4"), _joined(group["tokens"], "<i8")
+        known, at = np.unique(classes, return_index=True)
+        sizes = _joined(group["sizes"], "<u4")[at].astype(np.int64)
+        owner = np.repeat(np.searchsorted(known, classes), runs)
+        enough = 100 * np.bincount(owner, minlength=len(known)) >= percent * sizes
+        tokens, owner = tokens[enough[owner]], owner[enough[owner]]
+        tokens = tokens[np.lexsort((tokens, owner))]
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(known))[enough])])
+        return pa.table({"class": known[enough], "n_shingles": sizes[enough], "tokens": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens))})
+
+    dealt = docs.select(F.col(text).alias("text")).mapInArrow(deal, "bucket int, classes binary, sizes binary, runs binary, low binary")
+    shared = dealt.groupBy("bucket").applyInArrow(share, "block long, classes binary, sizes binary, runs binary, tokens binary")
+    return shared.groupBy("block").applyInArrow(gather, "class long, n_shingles long, tokens array<long>")
+
+
+def _with_prefix(classes: DataFrame, percent: int) -> DataFrame:
+    """Add the part of each class's prefix that others share, as ``prefix``."""
     needed = F.ceil(F.col("n_shingles") * percent / F.lit(100)).cast("int")
-    length = F.size("tokens") - needed + 1
-    return shared.join(classes, "class").filter(length > 0).withColumn("prefix", F.slice("tokens", F.lit(1), length))
+    return classes.withColumn("prefix", F.slice("tokens", F.lit(1), F.size("tokens") - needed + 1))
 
 
 def _neighbours(groups: DataFrame, percent: int) -> DataFrame:
@@ -204,17 +237,41 @@ def _verified(percent: int):
     return verify
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    """Both ends of each link, as ``components`` takes them."""
+    return links.select(F.xxhash64("a", "b").alias("link"), F.explode(F.array("a", "b")).alias("node"))
+
+
 def _links(candidates: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) that connect similar classes."""
+    """Links (``a``, ``b``) that connect similar classes.
+
+    Large sets of connected groups are compared in blocks, each at first
+    with one common block only. That joins most of a set of near copies.
+    Only the classes outside its largest part then meet all blocks, since
+    classes that are connected need no further link.
+    """
     grouped = candidates.withColumn("node", F.xxhash64("prefix", "n_shingles"))
     groups = grouped.groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"))
     near = components(saved(_neighbours(groups, percent), "neighbours"))
     members = grouped.select("class", "n_shingles", "tokens", "node").join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / CLASSES_PER_BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).filter("n > 1")
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    paired = members.join(blocks, "component").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = paired.select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "class", "n_shingles", "tokens")
-    return placed.groupBy("component", "low", "high").applyInArrow(_verified(percent), "a long, b long")
+    blocks = members.groupBy("component").agg(F.count("*").alias("n")).filter("n > 1").withColumn("blocks", F.ceil(F.col("n") / CLASSES_PER_BLOCK).cast("int"))
+    placed = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    placed = saved(placed.select("component", "blocks", "own", "class", "n_shingles", "tokens"), "placed")
+    with_first = F.when((F.col("own") == 0) & (F.col("blocks") > 1), F.sequence(F.lit(1), F.col("blocks") - 1)).otherwise(F.array("own"))
+    links = saved(placed.withColumn("at", F.explode(with_first)).groupBy("component", "at").applyInArrow(_verified(percent), "a long, b long"), "links")
+    large = placed.filter("blocks > 2")
+    if large.isEmpty():
+        return links
+    parts = components(_ends(links)).select(F.col("node").alias("class"), F.col("component").alias("part"))
+    parted = large.select("component", "class").join(parts, "class", "left").withColumn("part", F.coalesce("part", "class"))
+    largest = parted.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
+    outside = parted.join(largest, "component").filter("part != largest").select("component", "class")
+    rows = outside.groupBy("component").agg(F.ceil(F.count("*") / CLASSES_PER_BLOCK).cast("int").alias("rows"))
+    row = F.pmod(F.xxhash64("class", F.lit(1)), F.col("rows")).cast("int")
+    across = large.join(outside, ["component", "class"]).join(rows, "component").withColumn("row", row).withColumn("own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    down = large.join(rows, "component").withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+    met = across.unionByName(down).groupBy("component", "row", "own").applyInArrow(_verified(percent), "a long, b long")
+    return links.unionByName(saved(met, "links"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75, width: int = WIDTH) -> DataFrame:
@@ -228,24 +285,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     """
     sets = saved(document_sets(docs, key, text, width), "document-sets")
     filled = sets.filter("n_shingles > 0")
-    classes = filled.groupBy("class").agg(F.first("n_shingles").alias("n_shingles"))
-    candidates = saved(_candidates(classes, shared_shingles(docs, text, width), percent), "candidates")
-    links = saved(_links(candidates, percent), "links").withColumn("link", F.xxhash64("a", "b"))
-    ends = links.select("link", F.explode(F.array("a", "b")).alias("node"))
-    linked = components(ends).withColumnRenamed("node", "class")
-    found = filled.join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    smallest = found.groupBy("component").agg(F.min("doc").alias("component_id"))
-    full = found.join(smallest, "component").select(F.col("doc").alias(key), "n_shingles", "component_id")
+    n_shingles = filled.agg(F.sum("n_shingles")).first()[0] or 0
+    close = saved(_with_prefix(candidates(docs, n_shingles, text, percent, width), percent), "candidates")
+    linked = components(_ends(_links(close, percent))).withColumnRenamed("node", "class")
+    # Copies are brought down to one row a class first, so that no group of them is gathered in one task.
+    firsts = filled.groupBy("class").agg(F.min("doc").alias("first"))
+    joined = linked.join(firsts, "class")
+    smallest = joined.groupBy("component").agg(F.min("first").alias("smallest"))
+    named = firsts.join(linked.join(smallest, "component"), "class", "left").select("class", F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("smallest")).alias("component_id"))
+    full = filled.join(named, "class").select(F.col("doc").alias(key), "n_shingles", "component_id")
     return full.unionByName(sets.filter("n_shingles = 0").select(F.col("doc").alias(key), "n_shingles", F.col("doc").alias("component_id")))
 
 
-
-
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """Keep one document of each group, the one with the smallest key.
 
-    Rows that share a key are one document and stay or go together.
+    Rows that share a key are one document and stay or go together; rows
+    without a key stay.
     """
     found = near_duplicates(docs, key, text, percent)
-    gone = found.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, F.col(key) == F.col("_gone"), "left_anti")
+    return docs.join(found.filter(F.col(key) != F.col("component_id")).select(key).distinct(), key, "left_anti").select(docs.columns)

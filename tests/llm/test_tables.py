@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from spotmarket.llm import html_text, inner_products, sharding, shingle_join
@@ -57,7 +58,9 @@ def test_near_duplicates_equal_all_pairs(docs, monkeypatch):
     assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_chains_of_edited_copies_are_linked(spark):
+@pytest.mark.parametrize("classes", [512, 7])
+def test_chains_of_edited_copies_are_linked(spark, monkeypatch, classes):
+    monkeypatch.setattr(shingle_join, "CLASSES_PER_BLOCK", classes)
     rng, words = random.Random(2), [f"w{i}" for i in range(120)]
     rows = []
     for i in range(40):
@@ -67,6 +70,14 @@ def test_chains_of_edited_copies_are_linked(spark):
     assert sorted((tuple(r) for r in shingle_join.near_duplicates(docs).collect()), key=str) == _components(docs.collect())
 
 
+def test_one_document_of_each_group_stays(docs):
+    groups = _components(docs.collect())
+    gone = {key for key, _, smallest in groups if key != smallest and key is not None}
+    kept = shingle_join.drop_near_duplicates(docs.withColumn("_gone", F.lit(1)))
+    assert kept.columns == [*docs.columns, "_gone"]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(key) for key, _, _ in groups if key not in gone)
+
+
 def test_top_products_equal_brute_force(spark, monkeypatch):
     rng = np.random.default_rng(4)
     rows = [(i, (rng.normal(size=8) * rng.choice([0.1, 1, 5])).tolist()) for i in range(400)]

@@ -9,11 +9,18 @@ table or list. Elements whose kind or
 name says that they are no article text go as well, which also covers hosts
 with few pages. An element around an article or around nearly all text is no
 aside, whatever its name. If a page marks its article, only that is read.
+
+Headings, paragraphs and sections often have ids made from their own words.
+Inside an article a name therefore counts only if all its parts are layout
+words ("related-posts", but not "related-work"), and text elements stay
+whatever their names are; a paragraph or list item goes if most articles of
+the host repeat it. Comments are dropped even if each is marked as an article.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html import unescape
@@ -40,12 +47,19 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 _ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|complementary|footer|contentinfo"
     r"|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|replies|respond|disqus|search)(?:$|[\s_\d-])",
     re.IGNORECASE,
 )
+_LAYOUT_ONLY = re.compile(
+    r"(?:(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|complementary|footer|contentinfo"
+    r"|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|replies|respond|disqus|search"
+    r"|box|list|links?|section|area|widget|bar|wrap|wrapper|container|posts|articles|buttons?|icons?|form|block|slot|unit|inner|signup|top|bottom|left|right|\d+)(?:[_-]+|$))+",
+    re.IGNORECASE,
+)
+_COMMENTS = re.compile(r"(?:comments?|reply|replies|respond|responses?)(?:[_-]+(?:body|item|content|list|section|area|wrap|wrapper|container|thread|\d+))*", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr del".split())
@@ -55,6 +69,8 @@ IN_HEAD = frozenset("base link meta".split())
 CLOSED_BY_NEXT = {"p": frozenset({"p"}), "li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}), "dd": frozenset({"dt", "dd", "p"}), "tr": frozenset({"tr", "td", "th"}), "td": frozenset({"td", "th"}), "th": frozenset({"td", "th"})}
 ARTICLE = frozenset({"article", "main"})
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr td th figcaption html body".split())
+#: Text elements that a template may repeat as notices; headings that articles have in common are no notices.
+NOTICES = frozenset({"p", "li"})
 
 
 class Element(NamedTuple):
@@ -62,7 +78,9 @@ class Element(NamedTuple):
 
     ``aside`` says whether it is dropped for its own tag or name, ``skipped``
     how much text had been dropped before it, ``n_blocks`` how many blocks
-    had been read.
+    had been read, ``in_comments`` whether it is named as reader comments or
+    inside such an element. ``source`` hashes its markup and text, with the
+    hash of each inner element in place of that.
     """
 
     tag: str
@@ -72,28 +90,52 @@ class Element(NamedTuple):
     aside: bool
     skipped: int
     n_blocks: int
+    in_comments: bool
+    source: blake2b
 
 
 class Page(NamedTuple):
     """Blocks of text with whether each is in the article, and the elements a template may have made.
 
-    An element is a hash of its source; the lowest bit says whether it is inside a marked article.
+    An element is a hash of its source; the lowest bit says whether it goes only if most
+    articles of the host have it: inside a marked article, and for paragraphs and list items.
     """
 
     blocks: list[tuple[bool, str]]
     parts: list[int]
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+def _names(attributes: str) -> list[tuple[str, str]]:
+    """Kind and value of the attributes that name an element."""
+    return [(kind.lower(), a or b or c) for kind, a, b, c in _NAMES.findall(attributes)]
+
+
+def _is_aside(tag: str, names: list[tuple[str, str]], in_article: bool) -> bool:
     if tag in ARTICLE:
         return False
     if tag in NO_TEXT or (tag == "header" and not in_article):
         return True
-    return tag not in ("html", "body") and any(_ASIDE.search(a or b or c) for a, b, c in _NAMES.findall(attributes))
+    if tag in ("html", "body") or (tag in PROSE and in_article):
+        return False
+    for kind, value in names:
+        strict = in_article or tag in PROSE or (tag == "section" and kind == "id")
+        if tag in PROSE and kind == "id":
+            continue
+        if _ASIDE.search(value) and (not strict or any(_ASIDE.search(name) and _LAYOUT_ONLY.fullmatch(name) for name in value.split())):
+            return True
+    return False
 
 
-def _hash(html: str) -> int:
-    return int.from_bytes(blake2b(html.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+def _is_comment(names: list[tuple[str, str]]) -> bool:
+    return any(_COMMENTS.fullmatch(name) for kind, value in names if kind != "role" for name in value.split())
+
+
+def _bytes(html: str) -> bytes:
+    return html.encode("utf-8", "surrogatepass")
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(_bytes(text), digest_size=8).digest(), "little", signed=True)
 
 
 def _read(html: str, deleted: frozenset[int], wrappers: frozenset[int]) -> tuple[Page, set[int], dict[int, int]]:
@@ -108,6 +150,7 @@ def _read(html: str, deleted: frozenset[int], wrappers: frozenset[int]) -> tuple
     parts: list[int] = []
     around: set[int] = set()
     asides: dict[bool, dict[int, int]] = {False: {}, True: {}}
+    open_tags: Counter[str] = Counter()
     last_article = -1
     skipped = 0
     at = 0
@@ -118,29 +161,37 @@ def _read(html: str, deleted: frozenset[int], wrappers: frozenset[int]) -> tuple
         if text:
             blocks.append((bool(open_elements) and open_elements[-1].in_article, text))
 
-    def close(end: int) -> None:
+    def close() -> None:
         element = open_elements[-1]
-        if element.aside and element.tag not in NEVER_WRAPS:
+        source = element.source.digest()
+        if element.aside and element.tag not in NEVER_WRAPS and not element.in_comments:
             asides[element.in_article][element.start] = skipped - element.skipped
-        if element.tag in INLINE or element.tag in PROSE or element.tag in ARTICLE or last_article > element.start:
-            open_elements.pop()
-            return
-        part = _hash(html[element.start : end]) & ~1 | element.in_article
-        parts.append(part)
-        if part in deleted:
-            end_block()
-            del blocks[element.n_blocks :]
+        text_only = element.tag in INLINE or (element.tag in PROSE and element.tag not in NOTICES)
+        if not text_only and element.tag not in ARTICLE and last_article <= element.start:
+            part = int.from_bytes(source, "little", signed=True) & ~1 | (element.in_article or element.tag in NOTICES)
+            parts.append(part)
+            if part in deleted:
+                end_block()
+                del blocks[element.n_blocks :]
         open_elements.pop()
+        open_tags[element.tag] -= 1
+        note(source)
+
+    def note(source: bytes) -> None:
+        """Add to the hash of the innermost open element."""
+        if open_elements:
+            open_elements[-1].source.update(source)
 
     def close_head() -> None:
         """End the head if it is open; its end tag may be missing."""
         if open_elements and open_elements[-1].tag == "head":
-            close(at)
+            close()
 
     def read(text: str) -> None:
         nonlocal skipped
         if not text.isspace():
             close_head()
+        note(_bytes(text))
         if open_elements and open_elements[-1].dropped:
             skipped += len(text.strip())
         else:
@@ -152,6 +203,7 @@ def _read(html: str, deleted: frozenset[int], wrappers: frozenset[int]) -> tuple
         at = markup.end()
         tag = (markup["tag"] or "").lower()
         if not tag:
+            note(_bytes(markup[0]))
             continue
         if tag == "br":
             words.append(" ")
@@ -160,25 +212,35 @@ def _read(html: str, deleted: frozenset[int], wrappers: frozenset[int]) -> tuple
         if not markup["end"] and tag not in IN_HEAD:
             close_head()
         if markup["end"]:
-            if any(element.tag == tag for element in open_elements):
+            if open_tags[tag]:
                 while open_elements[-1].tag != tag:
-                    close(markup.start())
-                close(markup.end())
-        elif tag not in VOID:
+                    close()
+                close()
+        elif tag in VOID:
+            note(_bytes(markup[0]))
+        else:
             while open_elements and open_elements[-1].tag in CLOSED_BY_NEXT.get(tag, ()):
-                close(markup.start())
-            above = open_elements[-1] if open_elements else Element("", 0, False, False, False, 0, 0)
-            aside = markup.start() not in wrappers and _is_aside(tag, markup["attributes"], above.in_article)
-            if tag in ARTICLE:
+                close()
+            above = open_elements[-1] if open_elements else Element("", 0, False, False, False, 0, 0, False, blake2b())
+            names = _names(markup["attributes"])
+            in_comments = above.in_comments or (tag not in INLINE and tag not in ("html", "body", "main") and _is_comment(names))
+            # The first article of a page is no comment unless it says so itself.
+            is_comment = tag == "article" and (_is_comment(names) or (in_comments and last_article >= 0))
+            is_article = tag in ARTICLE and not is_comment
+            aside = markup.start() not in wrappers and (is_comment or _is_aside(tag, names, above.in_article))
+            if is_article:
                 last_article = markup.start()
+                in_comments = False
                 if above.dropped:
                     around.update(element.start for element in open_elements if element.aside)
-            open_elements.append(Element(tag, markup.start(), above.dropped or aside, above.in_article or tag in ARTICLE, aside, skipped, len(blocks)))
+            source = blake2b(_bytes(markup[0]), digest_size=8)
+            open_elements.append(Element(tag, markup.start(), above.dropped or aside, above.in_article or is_article, aside, skipped, len(blocks), in_comments, source))
+            open_tags[tag] += 1
     if at < len(html):
         read(html[at:])
     end_block()
     while open_elements:
-        close(len(html))
+        close()
     return Page(blocks, parts), around, asides[last_article >= 0]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -136,3 +137,44 @@ def test_tables_that_some_articles_share_stay(spark):
     rows = [(i, f"http://a.example/{i}", f"<article><p>Story {i}</p>{table if i < 6 else ''}{box}</article>") for i in range(20)]
     got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert (got[3], got[12]) == ("Story 3\nShared figures", "Story 12")
+
+
+def test_article_text_survives_its_own_names():
+    """Made-up articles whose headings, paragraphs and sections are named by their own words."""
+    kept = [
+        '<h2 id="related-work">Related work</h2>',
+        '<h2 id="search">Search</h2>',
+        '<p class="alert">Mind the step</p>',
+        '<section id="comments-on-method"><p>On the method</p></section>',
+        '<div class="related-work"><p>Others</p></div>',
+    ]
+    gone = '<div class="related-posts">More</div><div class="share-buttons">Share</div><section id="comments"><p>First!</p></section>'
+    text = "Related work\nSearch\nMind the step\nOn the method\nOthers"
+    assert html_text.main_text(html_text.read_page(f"<article>{''.join(kept)}{gone}</article>")) == text
+    assert html_text.main_text(html_text.read_page(f"<body>{''.join(kept[:2])}<section id='comments-on-method'>On the method</section></body>")) == "Related work\nSearch\nOn the method"
+
+
+def test_comments_marked_as_articles_go():
+    """Made-up blog pages whose reader comments are articles of their own, however long."""
+    long = "I do not agree. " * 50
+    for comments in (
+        f'<article class="comment">{long}</article>',
+        f'<section id="comments"><article>{long}</article><article>Me too</article></section>',
+        f'<ol class="comment-list"><li class="comment"><article class="comment-body"><p>{long}</p></article></li></ol>',
+    ):
+        assert html_text.main_text(html_text.read_page(f"<body><article><p>Story</p></article>{comments}</body>")) == "Story"
+        assert html_text.main_text(html_text.read_page(f"<body><article><p>Story</p>{comments}</article></body>")) == "Story"
+
+
+def test_notices_repeated_on_most_pages_go(spark):
+    """Made-up pages: a paragraph on all of them is a notice, one that a few share is text."""
+    rows = [(i, f"http://a.example/{i}", f"<body><h2>Summary</h2><p>We use your data</p><p>Story {i}</p>{'<p>A quoted line</p>' if i < 6 else ''}</body>") for i in range(20)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (got[3], got[12]) == ("Summary\nStory 3\nA quoted line", "Summary\nStory 12")
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.process_time()
+    page = html_text.read_page("<div>" * 100_000 + "text" + "</span>" * 100_000)
+    assert html_text.main_text(page) == "text"
+    assert time.process_time() - start < 10

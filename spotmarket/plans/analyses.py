@@ -226,9 +226,8 @@ def price_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spike_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Spike probability of each interval of the last week, from a model trained on earlier weeks."""
-    scored, _ = models.spike_classifier(_latest(spark, folder), new_work_dir(spark, "spike_model"))
-    return scored
+    """Spike probability of each interval of the latest quarter of days, from a model trained on earlier ones."""
+    return models.spike_classifier(_latest(spark, folder), new_work_dir(spark, "spike_model"))
 
 
 def price_regime_clusters(spark: SparkSession, folder: str) -> DataFrame:

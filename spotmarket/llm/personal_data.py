@@ -10,8 +10,11 @@ are averaged and each stretch of text is then decoded as a whole.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +27,9 @@ from spotmarket.llm.batches import column, flat, texts, with_columns
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
 STRIDE = 32
-#: Documents with personal data that the tagger is trained on at most, and windows taken from them.
+#: Documents that the tagger is trained on at most, windows taken from each, and from all of them.
 MOST_FITTED = 1500
+WINDOWS_PER_DOCUMENT = 20
 MOST_WINDOWS = 3000
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -94,10 +98,23 @@ def _plausible(kind: int, text: str) -> bool:
     return 9 <= len(digits) <= 15 and _PHONE_CHARACTERS.fullmatch(text) is not None
 
 
-def training_windows(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Codes and tags around every span, and around digits outside them; phones also without country code."""
+def _by_turns(spans: list[Span]) -> list[Span]:
+    """The spans of all kinds by turns, those of a kind in an order that doesn't follow the text."""
+    turns = []
+    for kind in range(len(KINDS)):
+        own = sorted((crc32(b"%d" % start), start, end) for k, start, end in spans if k == kind)
+        turns += [(turn, kind, start, end) for turn, (_, start, end) in enumerate(own)]
+    return [(kind, start, end) for _, kind, start, end in sorted(turns)]
+
+
+def training_windows(text: str, most: int = WINDOWS_PER_DOCUMENT) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Codes and tags around spans, and around digits outside them; phones also without country code.
+
+    A document gives ``most`` windows at most, taken from all kinds by turns,
+    so that many spans of one kind leave room for the others.
+    """
     spans, out = pattern_spans(text), []
-    tags = np.zeros(len(text), np.int64)
+    tags = np.zeros(len(text), np.int8)
     for kind, start, end in reversed(spans):
         tags[start:end] = kind + 1
 
@@ -105,17 +122,18 @@ def training_windows(text: str) -> list[tuple[np.ndarray, np.ndarray]]:
         start = max(0, min(middle - WINDOW // 2, len(source) - WINDOW))
         part = tagger.codes(source[start : start + WINDOW])
         pad = WINDOW - len(part)
-        out.append((np.pad(part, (0, pad)), np.pad(labels[start : start + WINDOW], (0, pad))))
+        out.append((np.pad(part, (0, pad)), np.pad(labels[start : start + WINDOW].astype(np.int64), (0, pad))))
 
-    for kind, start, end in spans:
+    others = [m.start() for m in _MARK.finditer(text) if not tags[m.start()]]
+    for middle in others[:: max(1, -(-len(others) // 3))]:
+        cut(text, tags, middle)
+    for kind, start, end in _by_turns(spans)[:most]:
         cut(text, tags, (start + end) // 2)
         code = _COUNTRY_CODE.match(text, start, end) if kind == 3 else None
         if code:
-            cut(text[:start] + text[code.end() :], np.concatenate([tags[:start], tags[code.end() :]]), start + 4)
-    others = [m.start() for m in _MARK.finditer(text) if not tags[m.start()]]
-    for middle in others[:: max(1, len(others) // 3)]:
-        cut(text, tags, middle)
-    return out
+            before, after = max(0, start - WINDOW), end + WINDOW
+            cut(text[before:start] + text[code.end() : after], np.concatenate([tags[before:start], tags[code.end() : after]]), start - before + 4)
+    return out[:most]
 
 
 def train_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tagger.Weights | None:
@@ -124,7 +142,7 @@ def train_tagger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> ta
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat(batches):
-            rows = [(doc, i, c.astype(np.int8).tobytes(), t.astype(np.int8).tobytes()) for doc, x in zip(column(batch, "key"), texts(batch, "text"), strict=True) for i, (c, t) in enumerate(training_windows(x)[:20])]
+            rows = [(doc, i, c.astype(np.int8).tobytes(), t.astype(np.int8).tobytes()) for doc, x in zip(column(batch, "key"), texts(batch, "text"), strict=True) for i, (c, t) in enumerate(training_windows(x))]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=["key", "nth", "codes", "tags"])
 
@@ -195,7 +213,10 @@ def tagged_spans(contents: list[str], weights: tagger.Weights) -> list[list[Span
 def merged(base: list[Span], added: list[Span]) -> list[Span]:
     """All base spans and those added ones that overlap none, by kind and start."""
     taken = sorted((start, end) for _, start, end in base)
-    free = [(kind, start, end) for kind, start, end in added if not any(a < end and start < b for a, b in taken)]
+    starts = [start for start, _ in taken]
+    reach = [0, *accumulate((end for _, end in taken), max)]
+    # Of the base spans that start before an added one ends, none may reach into it.
+    free = [(kind, start, end) for kind, start, end in added if reach[bisect_left(starts, end)] <= start]
     return sorted([*base, *free])
 
 

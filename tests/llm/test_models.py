@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -100,3 +101,41 @@ def test_tagger_finds_held_out_spans():
     bare = [text.replace("+", "").replace(" (", " 1 (", 0) for text in texts[240:]]
     assert not any(personal_data.pattern_spans(text) for text in bare)
     assert sum(map(len, personal_data.tagged_spans(bare, weights))) > 20
+
+
+def _plain_spans(text):
+    """Spans by the patterns as they are stated, each kind leftmost and without overlaps."""
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    kinds = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(part) <= 255 for part in x.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda x: 13 <= len(digits(x)) <= 19 and personal_data.luhn(digits(x))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(digits(x)) <= 15),
+    ]
+    return [(kind, *m.span()) for kind, (pattern, holds) in enumerate(kinds) for m in re.finditer(pattern, text) if holds(m[0])]
+
+
+def test_pattern_spans_equal_plain_patterns():
+    """Random strings of the characters that the patterns are made of."""
+    rng = random.Random(3)
+    for alphabet in ("ab@.-_ 1", "0125.", "0123 -+()", "a@.1+ -\u0661\n"):
+        for _ in range(4000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(0, 60)))
+            assert sorted(personal_data.pattern_spans(text)) == sorted(_plain_spans(text)), text
+
+
+def test_merged_spans_equal_all_pairs():
+    rng = random.Random(4)
+    some = lambda n: [(rng.randrange(4), start, start + rng.randint(1, 9)) for start in rng.sample(range(200), n)]
+    for _ in range(200):
+        base, added = some(rng.randint(0, 12)), some(rng.randint(0, 12))
+        free = [x for x in added if not any(a < x[2] and x[1] < b for _, a, b in base)]
+        assert personal_data.merged(base, added) == sorted([*base, *free])
+
+
+def test_training_windows_hold_all_kinds():
+    """A made-up text with many addresses and one phone number at its end."""
+    text = " ".join(f"user{i}@mail.example.com" for i in range(500)) + " call +1 (212) 555-0100"
+    windows = personal_data.training_windows(text)
+    assert len(windows) <= personal_data.WINDOWS_PER_DOCUMENT
+    assert any((tags == 4).any() for _, tags in windows) and any((tags == 1).any() for _, tags in windows)

@@ -199,7 +199,8 @@ def read_documents(keys: DataFrame, folder: str, dtype: str = "<u2", key: str =
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
     chosen = keys.select(F.col(key).cast("long").alias("key")).distinct()
-    ordered = chosen.repartitionByRange("key").sortWithinPartitions("key")
+    # As many tasks as shards: the keys are small, but the ids read for them are not.
+    ordered = chosen.repartitionByRange(max(1, len(files)), "key").sortWithinPartitions("key")
     return ordered.mapInArrow(look_up, "key long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("key", key)
 
 

@@ -24,6 +24,8 @@ from spotmarket.llm.encoding import LONGEST_KEPT, stretches
 
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
+#: Words of more bytes than this are encoded one by one.
+LONG_WORD = 500
 MOST_KEPT = 500_000
 
 
@@ -141,10 +143,12 @@ class UnigramEncoder:
         return out
 
     def best(self, words: list[bytes]) -> list[list[int]]:
-        """Best pieces of each word, all words advancing together."""
+        """Best pieces of each word, all words advancing together; long ones, of which a batch has few, one by one."""
         base, check, piece = self.trie
         lengths = np.array([len(word) for word in words])
         longest = int(lengths.max(initial=0))
+        if longest > LONG_WORD:
+            return [self._traced(word, *self._best_of_long(word)) for word in words]
         data = np.frombuffer(b"".join(word.ljust(longest + 1, b"\0") for word in words), np.uint8).reshape(len(words), longest + 1)
         score = np.full((len(words), longest + 1), -np.inf)
         score[:, 0] = 0
@@ -179,15 +183,39 @@ class UnigramEncoder:
             better = total > score[spelled, end]
             spelled, end = spelled[better], end[better]
             score[spelled, end], came[spelled, end], by[spelled, end] = total[better], start, -1
-        out = []
-        for word, before, ids in zip(words, came.tolist(), by.tolist(), strict=True):
-            pieces, end = [], len(word)
-            while end:
-                begin = before[end]
-                pieces.append([ids[end]] if ids[end] >= 0 else [self.vocabulary.first_byte + byte for byte in word[begin:end]])
-                end = begin
-            out.append([i for some in reversed(pieces) for i in some])
-        return out
+        return [self._traced(*found) for found in zip(words, came.tolist(), by.tolist(), strict=True)]
+
+    def _best_of_long(self, word: bytes) -> tuple[list[int], list[int]]:
+        """Where the best last piece up to each byte begins, and which it is, for text without spaces."""
+        base, check, piece = map(memoryview, self.trie)
+        scores, n = memoryview(self.vocabulary.scores), len(word)
+        score, came, by = [-np.inf] * (n + 1), [0] * (n + 1), [-1] * (n + 1)
+        score[0] = 0.0
+        for start, lead in enumerate(word):
+            if lead & 0xC0 == 0x80:
+                continue
+            width = 1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4
+            alone, node, at = False, 0, start
+            while at < n and check[slot := base[node] + word[at]] == node:
+                node, at = slot, at + 1
+                if piece[node] >= 0:
+                    alone = alone or at - start == width
+                    total = score[start] + scores[piece[node]]
+                    if total > score[at]:
+                        score[at], came[at], by[at] = total, start, piece[node]
+            end, total = min(start + width, n), score[start] + self._unknown
+            if not alone and total > score[end]:
+                score[end], came[end], by[end] = total, start, -1
+        return came, by
+
+    def _traced(self, word: bytes, came: list[int], by: list[int]) -> list[int]:
+        """Piece ids of the word, followed back from its end; characters without a piece are spelled in bytes."""
+        pieces, end = [], len(word)
+        while end:
+            begin = came[end]
+            pieces.append([by[end]] if by[end] >= 0 else [self.vocabulary.first_byte + byte for byte in word[begin:end]])
+            end = begin
+        return [i for some in reversed(pieces) for i in some]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids: byte pieces are bytes again, markers spaces, the first of which is no part of the text."""

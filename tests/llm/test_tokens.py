@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import defaultdict
 from zlib import crc32
 
@@ -117,3 +118,18 @@ def test_cut_texts_encode_as_whole_ones(tokenizers):
 
 def _ids_of(encoder, text):
     return [*encoder._tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_long_text_without_spaces(tokenizers, monkeypatch):
+    """Made-up text of random characters: the same pieces as in a batch, and in time that follows its length."""
+    own = unigram.encoder(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    rng = random.Random(6)
+    text = "".join(rng.choices("\u65e5\u672c\u8a9e\u306e\u6587abcde\u00fc\U0001d518", k=100_000))
+    start = time.process_time()
+    ids = np.frombuffer(own.encode([text])[0], "<i4")
+    assert time.process_time() - start < 10
+    assert own.decode(ids) == text
+    words = [text[i : i + 300].encode() for i in range(0, 3000, 300)]
+    long = [own._traced(word, *own._best_of_long(word)) for word in words]
+    monkeypatch.setattr(unigram, "LONG_WORD", 10_000)
+    assert own.best(words) == long

@@ -3,7 +3,8 @@
 All vectors are dealt to cover trees of bounded size, which are built once
 and stored. Anchors are packed into blocks, and every block is searched in
 every tree: first for each anchor's positives, then, with the window of
-scores that each positive opens, for negatives.
+scores that each positive opens, for negatives. Trees stand in rows of
+several, so that a block is sent once for all of them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from spotmarket.llm.components import saved
 from spotmarket.llm.cover_tree import CoverTree
 
 VECTORS_PER_TREE = 4096
+TREES_PER_ROW = 16
+#: With fewer rows than this, each tree has a row of its own and so its own place in a task.
+LEAST_ROWS = 64
 QUERIES_PER_BLOCK = 2048
 
 
@@ -63,19 +67,25 @@ def _searched(trees: DataFrame, n: int, queries: DataFrame, width: int, k: int,
     blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
     block = F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int")
     packed = queries.groupBy(block.alias("block")).agg(F.collect_list(F.struct("query", "anchor", "label", "vector", "low", "high")).alias("queries"))
-    met = packed.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).join(trees, "tree")
+    per_row = max(1, min(TREES_PER_ROW, n // LEAST_ROWS))
+    row = F.floor(F.col("tree") / per_row).cast("int")
+    bundles = trees.groupBy(row.alias("row")).agg(F.collect_list("index").alias("indexes"))
+    copies = packed.withColumn("row", F.explode(F.sequence(F.lit(0), F.lit((n - 1) // per_row))))
+    # Spark takes the copies for as small as one block of each and would gather them on the driver to broadcast them.
+    met = copies.hint("merge").join(bundles, "row")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in flat(batches):
             names = batch.schema.get_field_index
-            for index, lists in zip(batch.column(names("index")), batch.column(names("queries")), strict=True):
+            for indexes, lists in zip(batch.column(names("indexes")), batch.column(names("queries")), strict=True):
                 fields = dict(zip(("query", "anchor", "label", "vector", "low", "high"), lists.values.flatten(), strict=True))
                 plain = {name: values.to_numpy(zero_copy_only=False) for name, values in fields.items() if name != "vector"}
                 wanted = _matrix(fields["vector"].to_pylist(), width)
-                at, keys, scores = CoverTree.from_bytes(index.as_py()).search(plain["anchor"], plain["label"], wanted, plain["low"], plain["high"], k, same_label)
-                yield pa.RecordBatch.from_arrays([pa.array(plain["query"][at]), pa.array(keys), pa.array(scores)], names=["query", "key", "score"])
+                for index in indexes.values:
+                    at, keys, scores = CoverTree.from_bytes(index.as_py()).search(plain["anchor"], plain["label"], wanted, plain["low"], plain["high"], k, same_label)
+                    yield pa.RecordBatch.from_arrays([pa.array(plain["query"][at]), pa.array(keys), pa.array(scores)], names=["query", "key", "score"])
 
-    found = met.select("queries", "index").mapInArrow(search, "query long, key long, score long")
+    found = met.select("queries", "indexes").mapInArrow(search, "query long, key long, score long")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key")))
     return ranked.filter(F.col("rank") <= k)
 

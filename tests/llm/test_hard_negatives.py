@@ -22,8 +22,9 @@ def _plain(valid, least=80, k=5):
     return sorted(out)
 
 
-@pytest.mark.parametrize("per_tree,per_block", [(4096, 2048), (50, 7)])
-def test_negatives_equal_full_sort(spark, monkeypatch, per_tree, per_block):
+@pytest.mark.parametrize("per_tree,per_block,least_rows", [(4096, 2048, 64), (50, 7, 64), (50, 7, 2)])
+def test_negatives_equal_full_sort(spark, monkeypatch, per_tree, per_block, least_rows):
+    monkeypatch.setattr(hard_negatives, "LEAST_ROWS", least_rows)
     monkeypatch.setattr(hard_negatives, "VECTORS_PER_TREE", per_tree)
     monkeypatch.setattr(hard_negatives, "QUERIES_PER_BLOCK", per_block)
     rng = np.random.default_rng(6)
@@ -38,3 +39,9 @@ def test_negatives_equal_full_sort(spark, monkeypatch, per_tree, per_block):
     assert sorted(tuple(r) for r in found.collect()) == want
     assert len(want) > 100
     assert hard_negatives.mine(table.limit(0), F.col("key") % 10 == 0).count() == 0
+
+
+def test_copies_of_queries_are_never_gathered_on_the_driver(spark):
+    table = spark.range(40).selectExpr("id AS vec_id", "id % 2 AS label", "array(1D, id / 7D) AS embedding")
+    plan = hard_negatives.mine(table, F.col("key") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [row" in plan

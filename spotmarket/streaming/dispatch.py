@@ -113,9 +113,15 @@ KEY = ["region_id", "settlement_ts"]
 MICROS = 1_000_000
 
 
-def read_feed(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landed feed files as a stream, a bounded number of files per micro-batch."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+def read_feed(spark: SparkSession, source_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The landed feed files as a stream, a bounded number of files per micro-batch.
+
+    With None a micro-batch takes every file landed since the last one. Use
+    that where one landing writes many files: they have no order among
+    themselves, and a micro-batch costs the same for a small file as for many.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    return (reader if files_per_trigger is None else reader.option("maxFilesPerTrigger", files_per_trigger)).parquet(source_dir)
 
 
 def run_available(writer: DataStreamWriter) -> None:
@@ -139,7 +145,7 @@ def _append_messages(batch: DataFrame, sink_path: str) -> None:
         days = partitioned.distinct_dates(fresh, PUBLISHED_DATE)
         held = partitioned.read_dates(batch.sparkSession, sink_path, PUBLISHED_DATE, days, SINK_SCHEMA) if days else None
         new = fresh if held is None else fresh.join(held.select("msg_id"), "msg_id", "left_anti").select(*fresh.columns)
-        new.write.mode("append").partitionBy(PUBLISHED_DATE).parquet(sink_path)
+        new.hint("rebalance", PUBLISHED_DATE).write.mode("append").partitionBy(PUBLISHED_DATE).parquet(sink_path)
     finally:
         fresh.unpersist()
 

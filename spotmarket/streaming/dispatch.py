@@ -313,7 +313,7 @@ def _emit_final_windows(
         emitted = partitioned.read_dates(spark, out_path, DATE, days, WINDOWS_SCHEMA)
         if emitted is not None:
             windows = windows.join(emitted.select("region_id", "window_start"), ["region_id", "window_start"], "left_anti")
-        windows.write.mode("append").partitionBy(DATE).parquet(out_path)
+        windows.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(out_path)
     finally:
         windows.unpersist()
 

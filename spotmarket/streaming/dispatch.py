@@ -425,7 +425,7 @@ def _late_batch(batch: DataFrame, log_path: str, out_path: str, late_minutes: in
             return
         logged = partitioned.read_dates(spark, log_path, DATE, days, LOG_SCHEMA)
         fresh = firsts if logged is None else firsts.join(logged.select("msg_id"), "msg_id", "left_anti")
-        fresh.write.mode("append").partitionBy(DATE).parquet(log_path)
+        fresh.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(log_path)
     finally:
         firsts.unpersist()
     log = partitioned.read_table(spark, log_path, LOG_SCHEMA).where(partitioned.in_dates(DATE, days))

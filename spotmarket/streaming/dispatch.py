@@ -246,7 +246,7 @@ def _append_alerts(batch: DataFrame, alerts_path: str, cfg: MarketConfig) -> Non
             return
         raised = partitioned.read_dates(batch.sparkSession, alerts_path, DATE, days, ALERTS_SCHEMA)
         fresh = alerts if raised is None else alerts.join(raised.select(*KEY), KEY, "left_anti")
-        fresh.write.mode("append").partitionBy(DATE).parquet(alerts_path)
+        fresh.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(alerts_path)
     finally:
         alerts.unpersist()
 

@@ -22,9 +22,13 @@ from spotmarket.sources.remote import ATTEMPT_SCHEMA
 VERSION_SCHEMA = "requested_at timestamp, fetch_id bigint, url string, yyyymm string, region string"
 
 
-def read_attempts(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stored fetch attempts as a stream, a bounded number of their files per micro-batch."""
-    return spark.readStream.schema(ATTEMPT_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+def read_attempts(spark: SparkSession, source_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Stored fetch attempts as a stream, a bounded number of their files per micro-batch.
+
+    With None a micro-batch takes every file stored since the last one.
+    """
+    reader = spark.readStream.schema(ATTEMPT_SCHEMA)
+    return (reader if files_per_trigger is None else reader.option("maxFilesPerTrigger", files_per_trigger)).parquet(source_dir)
 
 
 def newer_versions(attempts: DataFrame, register_path: str) -> DataFrame:

@@ -57,3 +57,12 @@ def test_only_newer_versions_replace_rows(spark, tmp_path, monkeypatch):
     registered = spark.read.parquet(f"{out}/register").select("region", "fetch_id")
     assert sorted(map(tuple, registered.collect())) == [("NSW1", 11), ("VIC1", 8)]
     assert spark.read.parquet(f"{out}/quarantine").where(F.col("region") == "NSW1").count() == 1
+
+
+def test_all_stored_files_can_make_one_batch(spark, tmp_path):
+    stored = spark.range(40).selectExpr("id AS fetch_id", "'202404' AS yyyymm", "'NSW1' AS region")
+    stored.repartition(4).write.parquet(f"{tmp_path}/attempts")
+    batches = []
+    stream = files.read_attempts(spark, f"{tmp_path}/attempts", files_per_trigger=None)
+    run_available(stream.writeStream.option("checkpointLocation", f"{tmp_path}/cp").foreachBatch(lambda batch, _id: batches.append(batch.count())))
+    assert batches == [40]

@@ -5,17 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotmarket.session import new_work_dir
-
-
-def saved(rows: DataFrame, name: str) -> DataFrame:
-    """Write the rows to a fresh folder on shared storage and read them back.
-
-    What follows then starts from the written table, whatever executors are lost.
-    """
-    path = new_work_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+from spotmarket.session import saved
 
 
 def components(members: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Bronze keeps every landing of every file, so one (region, interval) can
 appear many times.  These jobs measure that redundancy, find revised
 prices and compare bronze with the live feed.  Each is a chain of
-grouped aggregates: the first level collapses repeats map-side, the
-second works on one row per key.
+grouped aggregates.  Where nearly every row is a group of its own, rows are
+dealt out by interval first, so that no task holds the groups of a whole file.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spotmarket.config import DEFAULT_CONFIG, MarketConfig
 from spotmarket.functions.timegrid import interval_month
 from spotmarket.functions.timeparse import ingested_instant, parse_settlement, try_parse_settlement
+from spotmarket.session import dealt
 
 
 def _keyed_bronze(bronze: DataFrame) -> DataFrame:
@@ -77,16 +78,20 @@ def revised_intervals(bronze: DataFrame) -> DataFrame:
     """Intervals whose price differs between landings, with the first and latest price."""
     keyed = _keyed_bronze(bronze).where(F.col("RRP").isNotNull())
     versions = (
-        keyed.select("REGION", "settlement_ts", "_ingested_at", "RRP")
+        dealt(keyed.select("REGION", "settlement_ts", "_ingested_at", "RRP"), "REGION", "settlement_ts")
         .distinct()
         .withColumn("landed", ingested_instant(F.col("_ingested_at")))
     )
     version = F.struct("landed", "RRP", "_ingested_at")
-    per_key = versions.groupBy("REGION", "settlement_ts").agg(
-        F.count_distinct("_ingested_at").alias("versions"),
-        F.count_distinct("RRP").alias("distinct_prices"),
-        F.min(version).alias("first"),
-        F.max(version).alias("latest"),
+    # By price first: two distinct counts at once would triple the rows and shuffle them again.
+    per_price = versions.groupBy("REGION", "settlement_ts", "RRP").agg(
+        F.collect_set("_ingested_at").alias("landings"), F.min(version).alias("first"), F.max(version).alias("latest")
+    )
+    per_key = per_price.groupBy("REGION", "settlement_ts").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("landings")))).cast("long").alias("versions"),
+        F.count(F.lit(1)).alias("distinct_prices"),
+        F.min("first").alias("first"),
+        F.max("latest").alias("latest"),
     )
     return per_key.where(F.col("distinct_prices") >= 2).select(
         F.col("REGION").alias("region_id"),

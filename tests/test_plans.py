@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from spotmarket.operators import dimension, fact, sequences, silver
+from spotmarket.operators import audit, dimension, fact, repaired, sequences, silver
 from spotmarket.plans import core
 from spotmarket.sources import tables
 
@@ -51,3 +51,39 @@ def test_fact_does_not_depend_on_input_partitioning(spark, sf_dir):
     one = fact.daily_cost_fact(silver.to_silver(bronze.coalesce(1))).collect()
     many = fact.daily_cost_fact(silver.to_silver(bronze.repartition(13))).collect()
     assert sorted(map(tuple, one), key=str) == sorted(map(tuple, many), key=str)
+
+
+def _before_first_exchange(df) -> str:
+    """What the tasks that read the input do."""
+    return _plan(df).rsplit("Exchange", 1)[1]
+
+
+def test_latest_versions_are_compared_after_dealing_rows_by_key(spark, sf_dir):
+    assert "Aggregate" not in _before_first_exchange(silver.latest_versions(tables.price_demand(spark, sf_dir)))
+
+
+def test_repaired_intervals_are_compared_after_dealing_rows_by_key(spark, sf_dir):
+    assert "Aggregate" not in _before_first_exchange(repaired.repaired_intervals(tables.price_demand(spark, sf_dir)))
+
+
+def test_repeated_keys_are_counted_after_dealing_rows_by_key(spark, sf_dir):
+    assert "Aggregate" not in _before_first_exchange(core.check_unique(spark, sf_dir))
+
+
+def test_revised_prices_need_one_shuffle(spark, sf_dir):
+    plan = _plan(audit.revised_intervals(tables.price_demand(spark, sf_dir)))
+    assert plan.count("Exchange") == 1 and "Expand" not in plan
+
+
+def test_repeated_landings_are_counted_after_dealing_rows_by_key(spark, sf_dir):
+    plan = _plan(audit.duplicate_landings(tables.price_demand(spark, sf_dir)))
+    assert "Exchange hashpartitioning(REGION" in plan and "settlement_ts" in plan.split("REPARTITION_BY_NUM")[0].rsplit("Exchange", 1)[1]
+
+
+def test_landings_are_audited_without_sorting_their_rows(spark, sf_dir):
+    assert "Sort" not in _before_first_exchange(audit.bronze_file_audit(tables.price_demand(spark, sf_dir)))
+
+
+def test_outlier_medians_share_one_shuffle_of_the_rows(spark, sf_dir):
+    plan = _plan(sequences.price_outliers(silver.to_silver(tables.price_demand(spark, sf_dir))))
+    assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_COL")

@@ -46,7 +46,7 @@ def bronze_file_audit(bronze: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) ->
 def duplicate_landings(bronze: DataFrame) -> DataFrame:
     """Per region and file month: how many times bronze holds each interval."""
     keyed = _keyed_bronze(bronze)
-    whole = keyed.groupBy(*bronze.columns, "settlement_ts").agg(F.count(F.lit(1)).alias("copies"))
+    whole = dealt(keyed, "REGION", "source_month", "settlement_ts").groupBy(*bronze.columns, "settlement_ts").agg(F.count(F.lit(1)).alias("copies"))
     per_key = whole.groupBy("REGION", "source_month", "settlement_ts").agg(
         F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("distinct_rows")
     )

@@ -26,12 +26,14 @@ def _keyed_bronze(bronze: DataFrame) -> DataFrame:
 
 
 def bronze_file_audit(bronze: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per landing (file and ingestion time): rows, missing values, time span and misfiled rows."""
+    """Per landing (file and ingestion time): rows, missing values, time span and misfiled rows.
+
+    Rows are first counted by month and region too: the greatest of either
+    is a string, for which Spark would sort all rows instead of the few counts.
+    """
     ts = try_parse_settlement(F.col("SETTLEMENTDATE"))
     rows = bronze.withColumn("ts", ts)
-    return rows.groupBy("_source_url", "_ingested_at").agg(
-        F.max("source_month").alias("source_month"),
-        F.max("region_id").alias("region_id"),
+    counted = rows.groupBy("_source_url", "_ingested_at", "source_month", "region_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("RRP").isNull()).alias("null_price"),
         F.count_if(F.col("TOTALDEMAND").isNull()).alias("null_demand"),
@@ -41,6 +43,14 @@ def bronze_file_audit(bronze: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) ->
         F.count_if(interval_month(F.col("ts"), cfg.interval_minutes) != F.col("source_month")).alias("outside_month"),
         F.count_if(F.col("REGION").isNull() | (F.col("REGION") != F.col("region_id"))).alias("region_mismatch"),
     )
+    return counted.groupBy("_source_url", "_ingested_at").agg(
+        F.max("source_month").alias("source_month"),
+        F.max("region_id").alias("region_id"),
+        *[F.sum(c).alias(c) for c in ("rows", "null_price", "null_demand", "null_time")],
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        *[F.sum(c).alias(c) for c in ("outside_month", "region_mismatch")],
+    )
 
 
 def duplicate_landings(bronze: DataFrame) -> DataFrame:

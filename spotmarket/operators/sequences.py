@@ -204,12 +204,11 @@ def top_demand_intervals(intervals: DataFrame, top: int = 10) -> DataFrame:
 def price_outliers(silver: DataFrame, k: float = 5.0) -> DataFrame:
     """Silver prices more than ``k`` median absolute deviations from their region-hour median.
 
-    Both medians are exact.  The per-(region, hour) statistics are one
-    row per group, joined back to the rows; adaptive execution
-    broadcasts them once their measured size is known to be small.
+    Both medians are exact.  Rows are dealt out by region and hour once;
+    the medians are taken and joined back where the rows then are.
     """
     dev_type = DecimalType(20, 6)
-    keyed = keyed_silver(silver).select("region_id", "settlement_ts", "hour_of_day", "rrp_aud_mwh")
+    keyed = keyed_silver(silver).select("region_id", "settlement_ts", "hour_of_day", "rrp_aud_mwh").repartition("region_id", "hour_of_day")
     med = keyed.groupBy("region_id", "hour_of_day").agg(exact_median_of("rrp_aud_mwh", dev_type).alias("med"))
     with_med = keyed.join(med, on=["region_id", "hour_of_day"]).withColumn(
         "dev", F.abs(F.col("rrp_aud_mwh").cast(dev_type) - F.col("med"))

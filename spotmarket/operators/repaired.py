@@ -44,8 +44,8 @@ def repaired_intervals(bronze: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) ->
 
     A row without a region code takes the region its file was requested
     for. The newest landing of an interval counts, then the greater price,
-    then the greater demand; each task keeps one candidate per interval
-    before the shuffle.
+    then the greater demand. Rows are dealt out by interval before they are
+    compared, so that no task has to sort all rows of a file.
     """
     written = clean_region(F.col("REGION"))
     usable = bronze.where(~_missing(F.col("RRP")) & ~_missing(F.col("TOTALDEMAND"))).select(
@@ -60,7 +60,7 @@ def repaired_intervals(bronze: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) ->
         ).alias("version"),
     )
     timed = usable.where(F.col("settlement_ts").isNotNull())
-    newest = timed.groupBy("region_id", "settlement_ts").agg(F.max("version").alias("version"))
+    newest = timed.repartition("region_id", "settlement_ts").groupBy("region_id", "settlement_ts").agg(F.max("version").alias("version"))
     return label_intervals(newest.select("region_id", "settlement_ts", "version.*"), cfg)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from spotmarket.operators import audit, dimension, fact, repaired, sequences, silver
-from spotmarket.plans import core
+from spotmarket.plans import analyses, core
 from spotmarket.sources import tables
 
 
@@ -87,3 +87,7 @@ def test_landings_are_audited_without_sorting_their_rows(spark, sf_dir):
 def test_outlier_medians_share_one_shuffle_of_the_rows(spark, sf_dir):
     plan = _plan(sequences.price_outliers(silver.to_silver(tables.price_demand(spark, sf_dir))))
     assert plan.count("Exchange hashpartitioning") == plan.count("REPARTITION_BY_COL")
+
+
+def test_spike_episodes_deal_intervals_over_all_partitions(spark, sf_dir):
+    assert "REPARTITION_BY_NUM" in _plan(analyses.spike_episodes(spark, sf_dir))

@@ -91,3 +91,7 @@ def test_outlier_medians_share_one_shuffle_of_the_rows(spark, sf_dir):
 
 def test_spike_episodes_deal_intervals_over_all_partitions(spark, sf_dir):
     assert "REPARTITION_BY_NUM" in _plan(analyses.spike_episodes(spark, sf_dir))
+
+
+def test_price_correlation_deals_intervals_over_all_partitions(spark, sf_dir):
+    assert "REPARTITION_BY_NUM" in _plan(analyses.region_price_correlation(spark, sf_dir))

@@ -14,6 +14,7 @@ from spotmarket.config import DEFAULT_CONFIG, MarketConfig
 from spotmarket.functions.timeparse import ingested_instant, try_parse_settlement
 from spotmarket.operators.silver import label_intervals
 from spotmarket.schemas import BRONZE_COLUMNS
+from spotmarket.session import dealt
 
 
 def clean_region(code: Column) -> Column:
@@ -60,7 +61,7 @@ def repaired_intervals(bronze: DataFrame, cfg: MarketConfig = DEFAULT_CONFIG) ->
         ).alias("version"),
     )
     timed = usable.where(F.col("settlement_ts").isNotNull())
-    newest = timed.repartition("region_id", "settlement_ts").groupBy("region_id", "settlement_ts").agg(F.max("version").alias("version"))
+    newest = dealt(timed, "region_id", "settlement_ts").groupBy("region_id", "settlement_ts").agg(F.max("version").alias("version"))
     return label_intervals(newest.select("region_id", "settlement_ts", "version.*"), cfg)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from spotmarket.operators import audit, dimension, fact, repaired, sequences, silver
 from spotmarket.plans import analyses, core
+from spotmarket.plans import repaired as repaired_jobs
 from spotmarket.sources import tables
 
 
@@ -95,3 +96,7 @@ def test_spike_episodes_deal_intervals_over_all_partitions(spark, sf_dir):
 
 def test_price_correlation_deals_intervals_over_all_partitions(spark, sf_dir):
     assert "REPARTITION_BY_NUM" in _plan(analyses.region_price_correlation(spark, sf_dir))
+
+
+def test_battery_profits_deal_intervals_over_all_partitions(spark, sf_dir):
+    assert "REPARTITION_BY_NUM" in _plan(repaired_jobs.battery_arbitrage(spark, sf_dir))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_BATCH = 2000
 BYTES_PER_BATCH = 2 << 20
@@ -48,6 +49,33 @@ def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pa.default_memory_pool().release_unused()
 
 
+def packed(rows: DataFrame, text: str) -> DataFrame:
+    """The rows with a text column compressed, for shuffles that carry whole texts; :func:`unpacked` reads them."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 1)
+        for batch in flat(batches):
+            plain = batch.column(batch.schema.get_field_index(text)).cast(pa.binary()).to_pylist()
+            small = [None if content is None else len(content).to_bytes(8, "little") + codec.compress(content, asbytes=True) for content in plain]
+            yield with_columns(batch, {text: pa.array(small, pa.binary())})
+
+    return rows.mapInArrow(pack, rows.withColumn(text, F.col(text).cast("binary")).schema)
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Batches with a packed column as text again, cut where their texts pass the bound on bytes."""
+    codec = pa.Codec("zstd")
+    for batch in flat(batches):
+        start, size, plain = 0, 0, []
+        for i, content in enumerate(column(batch, text), 1):
+            length = int.from_bytes(content[:8], "little") if content else 0
+            plain.append(content and codec.decompress(content[8:], length, asbytes=True))
+            size += length
+            if size > BYTES_PER_BATCH or i == batch.num_rows:
+                yield with_columns(batch.slice(start, i - start), {text: pa.array(plain, pa.binary()).cast(pa.string())})
+                start, size, plain = i, 0, []
+
+
 def filter_texts(docs: DataFrame, text: str, keep: Callable[[str], bool]) -> DataFrame:
     """The rows whose text passes the test, all columns as they are; a null text is tested as the empty one."""
 

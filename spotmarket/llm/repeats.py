@@ -29,11 +29,11 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spotmarket.llm.automaton import SuffixAutomaton
-from spotmarket.llm.batches import column, flat
+from spotmarket.llm.batches import column, flat, packed, unpacked
 from spotmarket.llm.components import saved
 from spotmarket.llm.hashing import window_hashes, word_hashes
 
@@ -83,7 +83,7 @@ def _passages(width: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written: set[int] = set()
-        for batch in flat(batches):
+        for batch in unpacked(batches, "text"):
             rows = []
             if len(written) > REMEMBERED:
                 written.clear()
@@ -125,7 +125,7 @@ def _matched(width: int):
 
 def _cleaned(width: int):
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in flat(batches):
+        for batch in unpacked(batches, "text"):
             n_words, n_removed, kept = [], [], []
             for text, gone in zip(_encoded(batch, "text"), column(batch, "gone"), strict=True):
                 words = _WORD.findall(text)
@@ -144,20 +144,31 @@ def _cleaned(width: int):
     return clean
 
 
+def shared_anchors(texts: DataFrame, width: int) -> DataFrame:
+    """Anchors that several documents have, for each of these: ``doc``, ``anchor``, and whether ``many`` have it.
+
+    Windows over the anchor shuffle the anchors once; a join with their
+    counts would shuffle them twice.
+    """
+    anchors = texts.select("doc", "text").mapInArrow(_anchors(width), "anchor long, doc long")
+    same = Window.partitionBy("anchor")
+    spread = anchors.select("anchor", "doc", F.min("doc").over(same).alias("first"), F.max("doc").over(same).alias("last"), F.count("*").over(same).alias("n"))
+    return spread.filter("first < last").select("doc", "anchor", (F.col("n") > MANY).alias("many"))
+
+
 def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     """Where windows begin that a document with a smaller ``doc`` has: ``row``, ``gone``.
 
     ``texts`` has ``doc``, ``text`` and ``row``, which tells rows apart.
     """
-    anchors = saved(texts.select("doc", "text").mapInArrow(_anchors(width), "anchor long, doc long"), "anchors")
-    spread = anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n")).filter("first < last")
-    shared = anchors.join(spread.select("anchor", (F.col("n") > MANY).alias("many")), "anchor")
-    by_doc = shared.groupBy("doc").agg(F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("many"), F.col("anchor"))).alias("common"))
-    cut = texts.join(by_doc, "doc").select("doc", "row", "text", "anchors", "common").mapInArrow(_passages(width), "place long, passage long, words binary, doc long, row long, start int")
+    by_doc = shared_anchors(texts, width).groupBy("doc").agg(F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("many"), F.col("anchor"))).alias("common"))
+    cut = packed(texts, "text").join(by_doc, "doc").select("doc", "row", "text", "anchors", "common").mapInArrow(_passages(width), "place long, passage long, words binary, doc long, row long, start int")
     passages = saved(cut, "passages")
     n_words = passages.agg(F.sum(F.length("words") / 8)).first()[0] or 0
     shard = F.pmod(F.xxhash64("place"), F.lit(math.ceil(n_words / WORDS_PER_SHARD) or 1))
-    distinct = passages.groupBy(shard.alias("shard"), "passage").agg(F.min("doc").alias("doc"), F.first("words", ignorenulls=True).alias("words"))
+    # Dealt out by shard, equal passages meet where their shard's automaton is made.
+    dealt = passages.select(shard.alias("shard"), "passage", "doc", "words").repartition("shard")
+    distinct = dealt.groupBy("shard", "passage").agg(F.min("doc").alias("doc"), F.first("words", ignorenulls=True).alias("words"))
     owners = distinct.groupBy("shard").applyInArrow(_matched(width), "passage long, owners array<long>")
     met = passages.select("passage", "doc", "row", "start").join(owners, "passage")
     earlier = F.filter(F.transform("owners", lambda owner, i: F.when(owner < F.col("doc"), F.col("start") + i)), lambda x: x.isNotNull())
@@ -178,6 +189,6 @@ def remove_repeats(docs: DataFrame, width: int = 13, key: str = "doc_id", text:
     last = F.lit(2**63 - 1)
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), last).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = texts.withColumn("row", F.xxhash64("doc", "text"))
-    whole = texts.join(repeated_windows(texts.select("doc", "text", "row"), width), "row", "left")
+    whole = packed(texts, "text").join(repeated_windows(texts.select("doc", "text", "row"), width), "row", "left")
     schema = f"key {docs.schema[key].dataType.simpleString()}, n_words long, n_removed long, kept string"
     return whole.select("key", "text", "gone").mapInArrow(_cleaned(width), schema).withColumnRenamed("key", key)

@@ -71,3 +71,9 @@ def test_automaton_names_the_first_owner():
         automaton.add(text, owner)
     assert list(automaton.first_owners("abcabdx", 3)) == [-1, -1, 0, 0, 0, 0, 2]
     assert list(automaton.first_owners("zxabz", 3)) == [-1, -1, -1, 1, -1]
+
+
+def test_anchors_are_shuffled_once(docs):
+    texts = docs.selectExpr("doc_id AS doc", "coalesce(text, '') AS text")
+    plan = repeats.shared_anchors(texts, 13)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

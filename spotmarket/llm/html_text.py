@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spotmarket.llm.batches import column, flat, texts
+from spotmarket.llm.batches import column, flat, packed, texts, unpacked
 from spotmarket.llm.components import saved
 
 #: An element goes if it stands on this many pages of a host that differ in their articles.
@@ -284,12 +284,15 @@ def site_parts(pages: DataFrame, fewest_pages: int = FEWEST_PAGES, least_share:
     kind = pages.schema["key"].dataType.simpleString()
     sited = pages.select("key", "host", "html").filter("host IS NOT NULL AND key IS NOT NULL")
     found = saved(sited.mapInArrow(find, f"key {kind}, host string, article long, parts array<long>"), "site-parts")
-    parts = found.select("key", "host", "article", F.explode("parts").alias("part")).withColumn("element", F.shiftright("part", 1))
-    recurring = parts.select("host", "element", "article").distinct().groupBy("host", "element").count().filter(F.col("count") >= fewest_pages)
+    parts = found.select("key", "host", "article", F.explode("parts").alias("part")).select(
+        "key", "host", "article", F.shiftright("part", 1).alias("element"), F.col("part").bitwiseAND(1).alias("if_in_most")
+    )
+    # Dealt out by element first, the articles of an element are told apart and counted without a second shuffle.
+    recurring = parts.select("host", "element", "article").repartition("host", "element").distinct().groupBy("host", "element").count().filter(F.col("count") >= fewest_pages)
     articles = found.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles"))
     judged = recurring.join(articles, "host").select("host", "element", (F.col("count") >= least_share * F.col("articles")).alias("in_most"))
-    gone = parts.join(judged, ["host", "element"]).filter(F.col("in_most") | (F.col("part") % 2 == 0))
-    return gone.groupBy("key").agg(F.collect_set("part").alias("deleted"))
+    gone = parts.join(judged, ["host", "element"]).filter(F.col("in_most") | (F.col("if_in_most") == 0))
+    return gone.groupBy("key").agg(F.collect_set(F.shiftleft("element", 1).bitwiseOR(F.col("if_in_most"))).alias("deleted"))
 
 
 def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -303,10 +306,10 @@ def extract_text(pages: DataFrame, key: str = "page_id", url: str = "url", html:
     chosen = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.when(host != "", host).alias("host"), F.col(html).alias("html"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in flat(batches):
+        for batch in unpacked(batches, "html"):
             found = [main_text(read_page(source, frozenset(gone or ()))) for source, gone in zip(texts(batch, "html"), column(batch, "deleted"), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string()), pa.array([len(text) for text in found], pa.int64())], names=["key", "url", "text", "n_chars"])
 
     kind = pages.schema[key].dataType.simpleString()
-    joined = chosen.join(site_parts(chosen), "key", "left").select("key", "url", "html", "deleted")
+    joined = packed(chosen.select("key", "url", "html"), "html").join(site_parts(chosen), "key", "left").select("key", "url", "html", "deleted")
     return joined.mapInArrow(read, f"key {kind}, url string, text string, n_chars long").withColumnsRenamed({"key": key, "url": url})

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spotmarket.llm import html_text, inner_products, sharding, shingle_join
+from spotmarket.llm import batches, html_text, inner_products, sharding, shingle_join
 
 
 def test_shards_are_even_and_slots_gapless(docs):
@@ -115,6 +115,22 @@ def test_parts_that_recur_on_a_site_are_deleted(spark):
     assert (got[60], got[61], got[None]) == ("", "plain a < b", "T\na\nb")
 
 
+def test_pages_are_shuffled_compressed_and_elements_counted_in_one_shuffle(spark):
+    rows = [(i, f"http://a.example/{i}", _page(i, f"Story {i}")) for i in range(8)]
+    plan = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))._jdf.queryExecution().executedPlan().toString()
+    assert "pack(" in plan
+    assert not re.search(r"Exchange hashpartitioning\(host#\d+, element#\d+L, article", plan)
+
+
+def test_packed_texts_come_back_in_bounded_batches(docs):
+    texts = [r.text for r in docs.collect()]
+    small = batches.packed(docs, "text").toArrow().combine_chunks().to_batches()
+    assert [text for batch in batches.unpacked(small, "text") for text in batch["text"].to_pylist()] == texts
+    long = docs.sparkSession.range(6).selectExpr("id", "repeat('word ', 300000) AS text")
+    found = list(batches.unpacked(batches.packed(long, "text").toArrow().combine_chunks().to_batches(), "text"))
+    assert sum(batch.num_rows for batch in found) == 6 and max(batch.num_rows for batch in found) == 2
+
+
 def test_articles_survive_names_around_them():
     """Made-up pages whose article, or an element around it, is named or tagged like an aside."""
     story = "<h1>Title</h1><p>Story text</p>"

@@ -1,17 +1,16 @@
 """Date-partitioned Parquet tables updated partition by partition.
 
 An update reads only the partitions it touches (partition pruning),
-computes their new content, writes it to a staging folder and then
-swaps it in with dynamic partition overwrite.  Staging first means a
-job never overwrites a path it is still reading, and a run that dies
-before the swap leaves the table as it was; repeating an update with
-the same input gives the same table.
+computes their new content and swaps it in with dynamic partition
+overwrite.  Spark writes that content beside the table and replaces the
+partitions when every task is done, so a job may read what it replaces,
+and a run that dies before the swap leaves the table as it was;
+repeating an update with the same input gives the same table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,20 +64,17 @@ def distinct_dates(df: DataFrame, date_col: str) -> list[dt.date | None]:
     return sorted(values, key=lambda d: (d is None, d or dt.date.min))
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col: str) -> None:
-    """Replace the date partitions present in ``rows`` with exactly those rows."""
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    rows.write.mode("overwrite").parquet(staging)
-    try:
-        # Rebalancing gathers small days into few files and splits busy ones over tasks.
-        (
-            spark.read.parquet(staging)
-            .hint("rebalance", date_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("maxRecordsPerFile", 5_000_000)
-            .partitionBy(date_col)
-            .parquet(path)
-        )
-    finally:
-        remove_own_staging(spark, staging)
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, date_col: str, gathered: bool = False) -> None:
+    """Replace the date partitions present in ``rows`` with exactly those rows, which may be read from them.
+
+    Unless the rows of a day are ``gathered`` in few tasks already, they are
+    rebalanced: small days then go to few files and busy ones to several tasks.
+    """
+    (
+        (rows if gathered else rows.hint("rebalance", date_col))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", 5_000_000)
+        .partitionBy(date_col)
+        .parquet(path)
+    )

@@ -41,7 +41,7 @@ from pyspark.sql.types import (
 
 from spotmarket.config import DEFAULT_CONFIG, MarketConfig
 from spotmarket.functions.timegrid import floor_to_minutes, from_micros
-from spotmarket.functions.timeparse import lateness_micros
+from spotmarket.functions.timeparse import hour_of_day, lateness_micros
 from spotmarket.operators import fact, silver
 from spotmarket.plans.incremental import refresh_fact
 from spotmarket.schemas import SILVER_COLUMNS
@@ -166,29 +166,27 @@ def message_sink(feed: DataFrame, sink_path: str, checkpoint: str) -> DataStream
 # ---- current value per region and interval --------------------------------
 
 
-def _latest_per_key(messages: DataFrame) -> DataFrame:
-    return messages.groupBy(*KEY).agg(
-        F.max(F.struct("published_at", "msg_id", "rrp", "total_demand")).alias("cur"),
-        F.collect_set("msg_id").alias("ids"),
-    )
-
-
 def _merge_latest(batch: DataFrame, table_path: str) -> list:
-    """Fold a batch into the keyed table of current values; return the touched days."""
-    incoming = _with_date(_latest_per_key(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        days = partitioned.distinct_dates(incoming, DATE)
-        if not days:
-            return days
-        current = partitioned.read_dates(batch.sparkSession, table_path, DATE, days, LATEST_SCHEMA)
-        pool = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
-        merged = pool.groupBy(*KEY, DATE).agg(
-            F.max("cur").alias("cur"), F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
-        )
-        partitioned.replace_partitions(batch.sparkSession, merged, table_path, DATE)
+    """Fold a batch into the keyed table of current values; return the touched days.
+
+    Messages and stored values are shuffled once, by quarters of a day: that
+    brings a key's rows together and leaves each day in few files.
+    """
+    spark = batch.sparkSession
+    incoming = _with_date(batch).select(
+        *KEY, F.struct("published_at", "msg_id", "rrp", "total_demand").alias("cur"), F.array("msg_id").alias("ids"), DATE
+    )
+    days = partitioned.distinct_dates(incoming, DATE)
+    if not days:
         return days
-    finally:
-        incoming.unpersist()
+    current = partitioned.read_dates(spark, table_path, DATE, days, LATEST_SCHEMA)
+    pool = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
+    quartered = pool.withColumn("quarter", F.floor(hour_of_day(F.col("settlement_ts")) / 6)).repartition(DATE, "quarter")
+    merged = quartered.groupBy(*KEY, DATE, "quarter").agg(
+        F.max("cur").alias("cur"), F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids")
+    )
+    partitioned.replace_partitions(spark, merged.drop("quarter"), table_path, DATE, gathered=True)
+    return days
 
 
 def interval_upsert(feed: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:

@@ -79,3 +79,13 @@ def test_gaps_stand_on_the_grid_from_midnight(spark):
     assert gaps == [(minute(15), minute(15), 1), (minute(25), minute(25), 1)]
 
 
+
+
+def test_merging_messages_writes_them_once_and_to_few_files(spark):
+    root = new_work_dir(spark, "merge")
+    for price in (10.0, 20.0, 20.0):
+        dispatch._merge_latest(_messages(spark, [(int(price) * 1000 + i, 5 * i, price, 5 * i + int(price)) for i in range(288)]), f"{root}/latest")
+    latest = dispatch.current_intervals(spark.read.schema(dispatch.LATEST_SCHEMA).parquet(f"{root}/latest"))
+    assert latest.where("rrp = 20 AND versions = 2").count() == latest.count() == 288
+    assert len(latest.inputFiles()) <= 4
+    assert not partitioned.path_exists(spark, f"{root}/latest_staging")

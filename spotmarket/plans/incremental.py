@@ -152,22 +152,28 @@ def refresh_fact(spark: SparkSession, fact_path: str, stats: DataFrame, days: li
         partitioned.replace_partitions(spark, fact.with_day_over_day(fresh.drop("price_change_dod")), fact_path, DATE)
         return
     existing = existing.select(*FACT_COLUMNS)
+    fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     series = fresh.select("region_id", "time_of_use_band").union(
         existing.where(in_dates(DATE, days)).select("region_id", "time_of_use_band")
     ).distinct()
     keep = existing.where(~in_dates(DATE, days))
     touched_series = _join_null_safe(keep, series, ["region_id", "time_of_use_band"], "left_semi").unionByName(fresh)
-    recomputed = fact.with_day_over_day(touched_series.drop("price_change_dod"))
-    old_change = existing.select(*fact.GROUP_KEYS, F.col("price_change_dod").alias("old_change"))
-    moved = _join_null_safe(recomputed, old_change, fact.GROUP_KEYS, "left").where(
-        in_dates(DATE, days) | ~F.col("price_change_dod").eqNullSafe(F.col("old_change"))
-    )
-    rewrite_days = list(set(days) | set(partitioned.distinct_dates(moved, DATE)))
-    untouched = _join_null_safe(
-        existing.where(in_dates(DATE, rewrite_days)), recomputed.select(*fact.GROUP_KEYS), fact.GROUP_KEYS, "left_anti"
-    )
-    new_rows = recomputed.where(in_dates(DATE, rewrite_days)).unionByName(untouched)
-    partitioned.replace_partitions(spark, new_rows, fact_path, DATE)
+    # Finding the days to rewrite and writing them both need these rows, a few for each region and day.
+    recomputed = fact.with_day_over_day(touched_series.drop("price_change_dod")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        old_change = existing.select(*fact.GROUP_KEYS, F.col("price_change_dod").alias("old_change"))
+        moved = _join_null_safe(recomputed, old_change, fact.GROUP_KEYS, "left").where(
+            in_dates(DATE, days) | ~F.col("price_change_dod").eqNullSafe(F.col("old_change"))
+        )
+        rewrite_days = list(set(days) | set(partitioned.distinct_dates(moved, DATE)))
+        untouched = _join_null_safe(
+            existing.where(in_dates(DATE, rewrite_days)), recomputed.select(*fact.GROUP_KEYS), fact.GROUP_KEYS, "left_anti"
+        )
+        new_rows = recomputed.where(in_dates(DATE, rewrite_days)).unionByName(untouched)
+        partitioned.replace_partitions(spark, new_rows, fact_path, DATE)
+    finally:
+        recomputed.unpersist()
+        fresh.unpersist()
 
 
 def store_silver_rows(spark: SparkSession, silver_rows: DataFrame, path: str, append: bool) -> list[dt.date]:

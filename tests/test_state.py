@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from spotmarket.operators import sequences
+from spotmarket.plans.incremental import refresh_fact
+from spotmarket.schemas import FACT_SCHEMA
 from spotmarket.session import new_work_dir
 from spotmarket.sources import bronze, partitioned, remote
 from spotmarket.streaming import dispatch
@@ -89,3 +91,22 @@ def test_merging_messages_writes_them_once_and_to_few_files(spark):
     assert latest.where("rrp = 20 AND versions = 2").count() == latest.count() == 288
     assert len(latest.inputFiles()) <= 4
     assert not partitioned.path_exists(spark, f"{root}/latest_staging")
+
+
+def test_refreshing_the_fact_computes_its_rows_once(spark):
+    root, computed = new_work_dir(spark, "refresh"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    day = lambda i: DAY.date() + dt.timedelta(days=i)
+    made_up = lambda i, price: ("NSW1", day(i), DAY.date(), "peak", price, 1.0, 1.0, 1.0, 1.0, 1.0, 0, 1, 1.0, 0.0, None)
+    stats = lambda *rows: spark.createDataFrame([made_up(*row) for row in rows], FACT_SCHEMA).drop("price_change_dod")
+    refresh_fact(spark, f"{root}/fact", stats((0, 10.0), (1, 11.0), (2, 13.0)), [day(i) for i in range(3)])
+    corrected = stats((1, 12.0))
+    refresh_fact(spark, f"{root}/fact", corrected.mapInArrow(counted, corrected.schema), [day(1)])
+    changes = spark.read.schema(FACT_SCHEMA).parquet(f"{root}/fact").orderBy("settlement_date").collect()
+    assert [r.price_change_dod for r in changes] == [None, 2.0, 1.0]
+    assert computed.value == 1

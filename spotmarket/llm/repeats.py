@@ -41,6 +41,8 @@ ANCHOR = 5
 WORDS_PER_SHARD = 150_000
 #: Windows of an anchor that more documents have than this go by their whole content.
 MANY = 1000
+#: Bytes of a word's hash in a passage. Words are compared within a shard only, and passages are most of what is shuffled.
+WORD_BYTES = 6
 #: Passages that a task remembers so as to write the words of equal ones once.
 REMEMBERED = 500_000
 
@@ -74,6 +76,18 @@ def _anchors(width: int):
     return find
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The low bytes of each word's hash, a row for each word."""
+    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
+
+
+def _words(short: bytes) -> list[int]:
+    """Words of a passage as integers."""
+    whole = np.zeros((len(short) // WORD_BYTES, 8), np.uint8)
+    whole[:, :WORD_BYTES] = np.frombuffer(short, np.uint8).reshape(-1, WORD_BYTES)
+    return whole.view("<i8").ravel().tolist()
+
+
 def _passages(width: int):
     """Passages of windows whose anchor is among ``anchors``, and single windows of those among ``common``.
 
@@ -97,11 +111,11 @@ def _passages(width: int):
                 starts = np.flatnonzero(new)
                 ends = np.append(starts[1:], len(own))
                 here = repeats[starts]
-                whole = window_hashes(hashes, width).view(np.int64)
+                whole, short = window_hashes(hashes, width).view(np.int64), _short(hashes)
                 for start, end in zip(starts[here].tolist(), ends[here].tolist(), strict=True):
-                    words = hashes[start : end + width - 1].tobytes()
-                    passage = int.from_bytes(hashlib.blake2b(words, digest_size=8).digest(), "little", signed=True)
-                    rows.append((int(whole[start] if alone[start] else own[start]), passage, None if passage in written else words, doc, row, start))
+                    passage = int.from_bytes(hashlib.blake2b(hashes[start : end + width - 1].tobytes(), digest_size=8).digest(), "little", signed=True)
+                    words = None if passage in written else short[start : end + width - 1].tobytes()
+                    rows.append((int(whole[start] if alone[start] else own[start]), passage, words, doc, row, start))
                     written.add(passage)
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
@@ -113,7 +127,7 @@ def _matched(width: int):
     def match(group: pa.Table) -> pa.Table:
         """First owner of each window of the shard's passages."""
         group = group.sort_by("doc")
-        passages = [np.frombuffer(words, np.int64).tolist() for words in group["words"].to_pylist()]
+        passages = [_words(words) for words in group["words"].to_pylist()]
         automaton = SuffixAutomaton()
         for words, doc in zip(passages, group["doc"].to_pylist(), strict=True):
             automaton.add(words, doc)
@@ -164,7 +178,7 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     by_doc = shared_anchors(texts, width).groupBy("doc").agg(F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("many"), F.col("anchor"))).alias("common"))
     cut = packed(texts, "text").join(by_doc, "doc").select("doc", "row", "text", "anchors", "common").mapInArrow(_passages(width), "place long, passage long, words binary, doc long, row long, start int")
     passages = saved(cut, "passages")
-    n_words = passages.agg(F.sum(F.length("words") / 8)).first()[0] or 0
+    n_words = passages.agg(F.sum(F.length("words") / WORD_BYTES)).first()[0] or 0
     shard = F.pmod(F.xxhash64("place"), F.lit(math.ceil(n_words / WORDS_PER_SHARD) or 1))
     # Dealt out by shard, equal passages meet where their shard's automaton is made.
     dealt = passages.select(shard.alias("shard"), "passage", "doc", "words").repartition("shard")

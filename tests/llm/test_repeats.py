@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from spotmarket.llm import repeats
 from spotmarket.llm.automaton import SuffixAutomaton
+from spotmarket.llm.hashing import word_hashes
 
 LAST = 2**63 - 1
 
@@ -73,6 +76,17 @@ def test_automaton_names_the_first_owner():
     assert list(automaton.first_owners("zxabz", 3)) == [-1, -1, -1, 1, -1]
 
 
+def test_passages_take_six_bytes_a_word():
+    hashes = word_hashes(" ".join(f"w{i % 20}" for i in range(40)).encode())
+    anchors = np.unique(repeats.window_anchors(hashes, 13)).tolist()
+    text = pa.array([" ".join(f"w{i % 20}" for i in range(40)).encode()], pa.binary())
+    packed = pa.array([len(text[0].as_py()).to_bytes(8, "little") + pa.Codec("zstd").compress(text[0].as_py(), asbytes=True)])
+    batch = pa.RecordBatch.from_pydict({"text": packed, "anchors": [anchors], "common": pa.array([[]], pa.list_(pa.int64())), "doc": [1], "row": [1]})
+    first = next(repeats._passages(13)(iter([batch]))).column("words")[0].as_py()
+    words = repeats._words(first)
+    assert len(first) == 6 * len(words) and words == [int(x) % 2**48 for x in hashes[: len(words)]]
+
+
 def test_anchors_are_shuffled_once(docs):
     texts = docs.selectExpr("doc_id AS doc", "coalesce(text, '') AS text")
     plan = repeats.shared_anchors(texts, 13)._jdf.queryExecution().executedPlan().toString()

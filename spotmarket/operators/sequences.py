@@ -135,32 +135,34 @@ def region_price_separation(intervals: DataFrame) -> DataFrame:
 def region_price_correlation(intervals: DataFrame, regions: Sequence[str] = MARKET_REGIONS) -> DataFrame:
     """Pearson correlation of prices for each unordered pair of listed regions.
 
-    Prices are pivoted to one row per settlement time with a column per
+    Prices are gathered to one row per settlement time with a column per
     listed region; every pair's statistics are then aggregates over that
-    one wide row set, so no pairs of rows are ever generated.
+    one wide row set, so no pairs of rows are ever generated.  Each region
+    has one price at a time, so its maximum is that price; unlike a pivot,
+    this groups by time alone and holds no entry per region and time.
     """
     listed = sorted(set(regions))
+    pairs = [(a, b) for i, a in enumerate(listed) for b in listed[i + 1 :]]
+    if not pairs:
+        return intervals.sparkSession.createDataFrame(
+            [], "region_a string, region_b string, common_intervals bigint, corr double"
+        )
     wide = (
         intervals.where(F.col("region_id").isin(listed) & F.col("settlement_ts").isNotNull())
         .groupBy("settlement_ts")
-        .pivot("region_id", listed)
-        .agg(F.first("rrp_aud_mwh"))
+        .agg(*[F.max(F.when(F.col("region_id") == r, F.col("rrp_aud_mwh"))).alias(f"price{i}") for i, r in enumerate(listed)])
     )
+    price = {region: F.col(f"price{i}") for i, region in enumerate(listed)}
     aggs = []
-    pairs = [(a, b) for i, a in enumerate(listed) for b in listed[i + 1 :]]
     for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
+        both = price[a].isNotNull() & price[b].isNotNull()
+        xa, xb = F.when(both, price[a]), F.when(both, price[b])
         aggs += [
             F.count_if(both).alias(f"n{k}"),
             F.corr(xa, xb).alias(f"c{k}"),
             F.var_pop(xa).alias(f"va{k}"),
             F.var_pop(xb).alias(f"vb{k}"),
         ]
-    if not pairs:
-        return intervals.sparkSession.createDataFrame(
-            [], "region_a string, region_b string, common_intervals bigint, corr double"
-        )
     stats = wide.agg(*aggs)
     rows = F.explode(
         F.array(

@@ -98,5 +98,9 @@ def test_price_correlation_deals_intervals_over_all_partitions(spark, sf_dir):
     assert "REPARTITION_BY_NUM" in _plan(analyses.region_price_correlation(spark, sf_dir))
 
 
+def test_price_correlation_needs_one_shuffle_of_the_rows(spark, sf_dir):
+    assert _plan(analyses.region_price_correlation(spark, sf_dir)).count("Exchange hashpartitioning") == 1
+
+
 def test_battery_profits_deal_intervals_over_all_partitions(spark, sf_dir):
     assert "REPARTITION_BY_NUM" in _plan(repaired_jobs.battery_arbitrage(spark, sf_dir))
